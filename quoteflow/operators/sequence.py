@@ -157,16 +157,14 @@ def sequence_outcomes(epoched: DataFrame, bridge: bool = False) -> DataFrame:
     )
 
 
-def derived_gap_markers(outcomes: DataFrame, epoched: DataFrame) -> DataFrame:
+def derived_gap_markers(outcomes: DataFrame) -> DataFrame:
     """Breaks in update-id continuity, as the recorder would mark them.
 
     One row per depth line classified ``GAP`` or ``OUT_OF_ORDER``:
-    expected_u (last id + 1), got_u (the line's first id), its receipt time.
+    expected_u (last id + 1), got_u (the line's first id), its receipt
+    time. ``outcomes`` are depth outcomes carrying ``local_us``.
     """
-    breaks = outcomes.where(F.col("outcome").isin("GAP", "OUT_OF_ORDER"))
-    return breaks.join(
-        epoched.select("file_name", "line_no", "local_us"), ["file_name", "line_no"], "left"
-    ).select(
+    return outcomes.where(F.col("outcome").isin("GAP", "OUT_OF_ORDER")).select(
         "file_name",
         "line_no",
         "symbol",

@@ -24,9 +24,17 @@ RECOMMENDED_CONF = {
 
 
 def apply_conf(spark: SparkSession) -> SparkSession:
-    """Set the runtime SQL settings the operators rely on."""
+    """Set the runtime SQL settings the operators rely on.
+
+    Also lets Python workers receive this package's functions by value, so
+    the Arrow folds run on executors where the package is not installed.
+    """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    import quoteflow
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(quoteflow)
     return spark
 
 
