@@ -301,3 +301,29 @@ def quarantine(decoded: DataFrame) -> DataFrame:
     return decoded.select("file_name", "line_no", reason.alias("reason"), "line").where(
         F.col("reason").isNotNull()
     )
+
+
+# Reference SQL (DuckDB) for the file-name split, over a view named feed_lines:
+# one row per distinct file, date and hour only for a well-formed stem with a
+# real calendar date and an hour 00..23, line count including blank lines.
+PARSE_FILE_NAMES_SQL = """
+WITH f AS (
+  SELECT file_name, count(*) AS line_count,
+         regexp_replace(file_name, '\\.ndjson$', '') AS stem
+  FROM feed_lines GROUP BY file_name
+), p AS (
+  SELECT file_name, line_count, split_part(file_name, '_', 1) AS symbol,
+         regexp_extract(stem, '^[^_]+_(\\d{8})_(\\d{2})$', 1) AS ymd,
+         regexp_extract(stem, '^[^_]+_(\\d{8})_(\\d{2})$', 2) AS hh
+  FROM f
+), d AS (
+  SELECT *, try_strptime(ymd, '%Y%m%d')::DATE AS dt FROM p
+)
+SELECT file_name, symbol,
+       CASE WHEN dt IS NOT NULL AND strftime(dt, '%Y%m%d') = ymd AND hh <> '' AND CAST(hh AS INT) <= 23
+            THEN dt END AS date,
+       CASE WHEN dt IS NOT NULL AND strftime(dt, '%Y%m%d') = ymd AND hh <> '' AND CAST(hh AS INT) <= 23
+            THEN CAST(hh AS INT) END AS hour,
+       line_count
+FROM d
+"""
