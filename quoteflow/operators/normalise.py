@@ -39,11 +39,16 @@ class Normalisation:
     lines: DataFrame
     depth: int = BOOK_DEPTH
     bridge: bool = False
+    seed: DataFrame | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     @cached_property
     def decoded(self) -> DataFrame:
-        return decode_events(self.lines)
+        """Decoded lines, plus ``seed`` events (saved books) placed before each symbol's log."""
+        decoded = decode_events(self.lines)
+        if self.seed is not None:
+            decoded = decoded.unionByName(self.seed)
+        return decoded
 
     @cached_property
     def epoched(self) -> DataFrame:
