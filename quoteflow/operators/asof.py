@@ -130,7 +130,7 @@ def trailing_trade_flow(book: DataFrame, trades: DataFrame, windows_s: Sequence[
     For a book row at exchange time t and window w, trades with exchange
     time in (t - w, t] count; buys positive, sells negative. Null when the
     window holds no trade. Trades within the longest window of a bucket's
-    end are copied into the next bucket, so range frames never miss one.
+    end are copied into the following buckets, so range frames never miss one.
     """
     longest = max(windows_s) * 1_000_000
     t = F.col("t")
@@ -147,12 +147,10 @@ def trailing_trade_flow(book: DataFrame, trades: DataFrame, windows_s: Sequence[
         F.col("quantity").alias("vol"),
     )
     bucket = F.floor(t / F.lit(bucket_us)).cast("bigint")
-    tail = t >= (bucket + 1) * F.lit(bucket_us) - F.lit(longest)
-    both = (
-        rows.withColumn("_b", bucket)
-        .unionByName(tr.withColumn("_b", bucket))
-        .unionByName(tr.where(tail).withColumn("_b", bucket + 1))
-    )
+    # A trade is placed in its own bucket and in every later bucket whose
+    # rows can still see it (one more bucket when windows are shorter).
+    reach = F.floor((t + F.lit(longest - 1)) / F.lit(bucket_us)).cast("bigint")
+    both = rows.withColumn("_b", bucket).unionByName(tr.withColumn("_b", F.explode(F.sequence(bucket, reach))))
     w = Window.partitionBy("symbol", "_b").orderBy("t")
     cols = {}
     for s in windows_s:
