@@ -111,3 +111,60 @@ def symbol_date_quality(stats: DataFrame, book: DataFrame, holes: DataFrame) ->
         z("invalid_events").alias("invalid_events"), z("sequence_faults").alias("sequence_faults"),
         z("gap_markers").alias("gap_markers"),
     )
+
+
+PROBE_SCHEMA = (
+    "probe_id bigint, symbol string, last_update_id bigint, fetched_local_us bigint, "
+    "bids array<array<string>>, asks array<array<string>>"
+)
+
+
+def reconstruction_check(probes: DataFrame, book: DataFrame) -> DataFrame:
+    """Compare each independent depth probe with the rebuilt row of the same symbol and id.
+
+    Only book rows whose (symbol, id) was probed are read past a semi-join;
+    of several, the first in log order is used. Levels are keyed by
+    (side, price as a number): a key on one side only, or with different
+    quantities, is a mismatch.
+    """
+    keys = probes.select("symbol", "last_update_id").distinct()
+    rows = book.join(keys, ["symbol", "last_update_id"], "left_semi")
+    first = rows.groupBy("symbol", "last_update_id").agg(
+        F.min_by(
+            F.struct("bid_prices", "bid_quantities", "ask_prices", "ask_quantities"),
+            F.struct("file_name", "line_no"),
+        ).alias("b")
+    )
+
+    def probe_levels(col):
+        return F.transform(
+            F.col(col),
+            lambda lv: F.struct(
+                F.get(lv, 0).try_cast("double").alias("p"), F.get(lv, 1).try_cast("double").alias("q")
+            ),
+        )
+
+    def book_levels(prices, qtys):
+        zipped = F.arrays_zip(F.col(f"b.{prices}").alias("p"), F.col(f"b.{qtys}").alias("q"))
+        return F.filter(zipped, lambda s: ~F.isnan(s["p"]))
+
+    def mismatches(mine, other):
+        return F.size(
+            F.filter(mine, lambda a: ~F.exists(other, lambda b: (b["p"] == a["p"]) & (b["q"] == a["q"])))
+        )
+
+    def one_sided(mine, other):
+        return F.size(F.filter(mine, lambda a: ~F.exists(other, lambda b: b["p"] == a["p"])))
+
+    joined = probes.join(first, ["symbol", "last_update_id"], "left")
+    pb, pa = probe_levels("bids"), probe_levels("asks")
+    bb, ba = book_levels("bid_prices", "bid_quantities"), book_levels("ask_prices", "ask_quantities")
+    # Keys on the probe side that differ or are missing, plus book keys the probe lacks.
+    count = mismatches(pb, bb) + one_sided(bb, pb) + mismatches(pa, ba) + one_sided(ba, pa)
+    matched = F.col("b").isNotNull()
+    return joined.select(
+        "probe_id", "symbol", "last_update_id",
+        matched.alias("matched"),
+        F.when(matched, count).cast("int").alias("mismatched_levels"),
+        F.when(matched, count == 0).alias("agrees"),
+    )

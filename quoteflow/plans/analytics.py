@@ -224,3 +224,9 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     A.timeline_holes(sessioned).write.parquet(f"{out}/timeline_holes")
     flags.write.parquet(f"{out}/file_flags")
     return spark.read.parquet(f"{out}/file_flags")
+
+
+def reconstruction_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each depth probe against the rebuilt book row with the same symbol and update id."""
+    probes = spark.read.schema(A.PROBE_SCHEMA).parquet(f"{data_dir}/depth_probes.parquet")
+    return A.reconstruction_check(probes, _book(spark, data_dir))
