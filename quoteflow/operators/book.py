@@ -6,18 +6,19 @@ deletion can expose levels beyond the top K. After every accepted delta,
 even an empty one, the K best bids (descending) and asks (ascending) are
 emitted, padded with NaN.
 
-The fold is truly sequential within an epoch, so it runs in Python over
-Arrow batches (``mapInArrow``): rows arrive partitioned by (symbol, epoch)
-and sorted by log position, state is one epoch's book, and memory is
-bounded by book depth rather than by the number of rows.
+The fold is sequential within an epoch, so it runs in Python over Arrow
+batches (``mapInArrow``), with memory bounded by book depth rather than by
+the number of rows. An epoch can last many hours, so it is folded per raw
+file: each file's chunk starts from the book left by the earlier files,
+derived with aggregates, and all chunks fold in parallel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteflow.sources.feed import file_name_parts
+from quoteflow.sources.feed import LEVELS, file_name_parts
 
 BOOK_DEPTH = 20
 
@@ -48,8 +49,8 @@ class _Side:
         self.qty: dict[float, float] = {}
         self.prices: list[float] = []
 
-    def replace(self, prices, quantities):
-        self.qty = {p: q for p, q in zip(prices, quantities) if q > 0}
+    def replace(self, prices, quantities, positive_only=True):
+        self.qty = {p: q for p, q in zip(prices, quantities) if q > 0 or not positive_only}
         self.prices = sorted(self.qty)
 
     def update(self, price, qty, bisect_left, insort):
@@ -85,6 +86,7 @@ def make_fold(depth: int = BOOK_DEPTH):
                 continue
             symbols = batch.column("symbol").to_pylist()
             epochs = batch.column("epoch").to_numpy(zero_copy_only=False)
+            files = batch.column("file_name").to_pylist()
             kinds = batch.column("kind").to_pylist()
             ids = batch.column("update_last").to_numpy(zero_copy_only=False)
             level_cols = []
@@ -108,15 +110,17 @@ def make_fold(depth: int = BOOK_DEPTH):
             aq = np.full((n, depth), np.nan)
             j = 0
             for i in range(n):
-                k = (symbols[i], epochs[i])
+                k = (symbols[i], epochs[i], files[i])
                 if k != key:
                     key = k
                     bids, asks = _Side(), _Side()
                 bs, be = b_off[i], b_off[i + 1]
                 as_, ae = a_off[i], a_off[i + 1]
-                if kinds[i] == "snapshot":
-                    bids.replace(b_p[bs:be].tolist(), b_q[bs:be].tolist())
-                    asks.replace(a_p[as_:ae].tolist(), a_q[as_:ae].tolist())
+                if kinds[i] in ("snapshot", "seed"):
+                    # A seed restores a book exactly as earlier files left it.
+                    strict = kinds[i] == "snapshot"
+                    bids.replace(b_p[bs:be].tolist(), b_q[bs:be].tolist(), strict)
+                    asks.replace(a_p[as_:ae].tolist(), a_q[as_:ae].tolist(), strict)
                     continue
                 for p, q in zip(b_p[bs:be].tolist(), b_q[bs:be].tolist()):
                     bids.update(p, q, bisect_left, insort)
@@ -159,19 +163,71 @@ def make_fold(depth: int = BOOK_DEPTH):
     return fold
 
 
+def _file_seeds(rows: DataFrame) -> DataFrame:
+    """The book at the start of every (symbol, epoch, file) chunk, as synthetic ``seed`` rows.
+
+    A chunk's starting book is, for each (side, price), the last write in
+    the epoch's earlier files, kept unless it deleted the price. Writes
+    are first reduced to the last one per (file, side, price); each then
+    holds for the following files up to and including the file of the
+    next write of that price, which is all that is expanded.
+    """
+    files = rows.select("symbol", "epoch", "file_name").distinct()
+    fw = Window.partitionBy("symbol", "epoch").orderBy("file_name")
+    files = files.withColumns(
+        {"k": F.row_number().over(fw) - 1, "k_end": F.count(F.lit(1)).over(Window.partitionBy("symbol", "epoch")) - 1}
+    )
+    levels = rows.select(
+        "symbol", "epoch", "file_name", "line_no", "kind",
+        F.inline(F.concat(
+            F.transform("bid_levels", lambda s, i: F.struct(F.lit("b").alias("side"), s["p"].alias("p"), s["q"].alias("q"), i.alias("i"))),
+            F.transform("ask_levels", lambda s, i: F.struct(F.lit("a").alias("side"), s["p"].alias("p"), s["q"].alias("q"), i.alias("i"))),
+        )),
+    )
+    # A snapshot only brings its positive levels; a delta's zero deletes.
+    levels = levels.where((F.col("kind") != "snapshot") | (F.col("q") > 0))
+    last = levels.groupBy("symbol", "epoch", "file_name", "side", "p").agg(
+        F.max_by("q", F.struct("line_no", "i")).alias("q")
+    ).join(files, ["symbol", "epoch", "file_name"])
+    pw = Window.partitionBy("symbol", "epoch", "side", "p").orderBy("k")
+    last = last.withColumn("until", F.coalesce(F.lead("k").over(pw), F.col("k_end")))
+    held = last.where((F.col("q") != 0) & (F.col("until") > F.col("k"))).select(
+        "symbol", "epoch", "side", "p", "q", F.explode(F.sequence(F.col("k") + 1, F.col("until"))).alias("k")
+    )
+    level = F.struct(F.col("p"), F.col("q"))
+    seeds = held.groupBy("symbol", "epoch", "k").agg(
+        F.collect_list(F.when(F.col("side") == "b", level)).alias("bid_levels"),
+        F.collect_list(F.when(F.col("side") == "a", level)).alias("ask_levels"),
+    ).join(files.select("symbol", "epoch", "k", "file_name"), ["symbol", "epoch", "k"])
+    return seeds.select(
+        "symbol", "epoch", "file_name",
+        F.lit(0).cast("bigint").alias("line_no"),
+        F.lit("seed").alias("kind"),
+        F.lit(None).cast("bigint").alias("update_last"),
+        F.lit(None).cast("bigint").alias("exchange_us"),
+        F.lit(None).cast("bigint").alias("local_us_or_zero"),
+        F.col("bid_levels").cast(LEVELS).alias("bid_levels"),
+        F.col("ask_levels").cast(LEVELS).alias("ask_levels"),
+    )
+
+
 def fold_book(live_chain: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
     """Book rows, one per accepted delta, from classified chain rows.
 
-    ``live_chain`` is the live part of ``classify_chain``: it is already
-    partitioned by (symbol, epoch), so only a sort within partitions is
-    needed before the fold. Output keeps the log position (file_name,
-    line_no) and the epoch.
+    Each epoch is folded file by file: every (symbol, epoch, file) chunk
+    starts from a synthetic snapshot holding the book left by the epoch's
+    earlier files (``_file_seeds``), so chunks fold in parallel and a long
+    epoch of a busy symbol is spread over as many tasks as it has files.
+    Output keeps the log position (file_name, line_no) and the epoch.
     """
     rows = live_chain.where(
         (F.col("kind") == "snapshot") | (F.col("outcome").isin("OK"))
     ).select(*FOLD_INPUT)
-    rows = rows.sortWithinPartitions("symbol", "epoch", "file_name", "line_no")
-    return rows.mapInArrow(make_fold(depth), FOLD_OUTPUT)
+    chunks = rows.unionByName(_file_seeds(rows).select(*FOLD_INPUT))
+    chunks = chunks.repartition("symbol", "epoch", "file_name").sortWithinPartitions(
+        "symbol", "epoch", "file_name", "line_no"
+    )
+    return chunks.mapInArrow(make_fold(depth), FOLD_OUTPUT)
 
 
 def book_rows(folded: DataFrame) -> DataFrame:

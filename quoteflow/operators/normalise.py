@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quoteflow.operators.book import BOOK_COLUMNS, BOOK_DEPTH, book_rows, fold_book
 from quoteflow.operators.sequence import assign_epochs, classify_chain
 from quoteflow.operators.trades import TRADE_COLUMNS, trade_rows
+from quoteflow.session import spread
 from quoteflow.sources.feed import decode_events, file_name_parts, parse_file_names
 
 STAT_COUNTERS = [
@@ -45,7 +46,7 @@ class Normalisation:
     @cached_property
     def decoded(self) -> DataFrame:
         """Decoded lines, plus ``seed`` events (saved books) placed before each symbol's log."""
-        decoded = decode_events(self.lines)
+        decoded = decode_events(spread(self.lines))
         if self.seed is not None:
             decoded = decoded.unionByName(self.seed)
         return decoded

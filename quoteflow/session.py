@@ -71,3 +71,16 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster's task slots when it arrives in fewer partitions.
+
+    A small input (one Parquet row group, say) is read by a single task;
+    CPU-heavy steps after it would then use one core. Large inputs already
+    have enough splits and are returned unchanged, with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -103,35 +103,47 @@ def parse_file_names(lines: DataFrame) -> DataFrame:
 
 # --- typed access to one VARIANT object -------------------------------------
 
+# Every key the decoder reads. Each is extracted from the parsed object once,
+# into its own column with its JSON type, and all rules read those columns.
+KEYS = [
+    "type", "lastUpdateId", "bids", "asks", "b", "a", "E", "T", "t", "timestamp_local_us",
+    "p", "q", "U", "u", "m", "expected_U", "got_U",
+]
+
+
+def _var_name(key: str) -> str:
+    # Positional names: keys that differ only by case must not share a column name.
+    return f"_k{KEYS.index(key)}"
+
 
 def _kind(key: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get(v, '$.{key}'))")
+    return F.col(f"_t{KEYS.index(key)}")
 
 
 def _present(key: str) -> Column:
     """The key exists in the object; a JSON null counts as present."""
-    return F.expr(f"variant_get(v, '$.{key}')").isNotNull()
+    return F.col(_var_name(key)).isNotNull()
 
 
-def _json_null(key: str) -> Column:
-    return F.expr(f"is_variant_null(variant_get(v, '$.{key}'))")
+def _get(key: str, type_: str) -> Column:
+    return F.expr(f"try_variant_get({_var_name(key)}, '$', '{type_}')")
 
 
 def _int_of(key: str) -> Column:
     """The key's value when it is a JSON integer, else null."""
-    return F.when(_kind(key) == "BIGINT", F.expr(f"try_variant_get(v, '$.{key}', 'bigint')"))
+    return F.when(_kind(key) == "BIGINT", _get(key, "bigint"))
 
 
 def _string_of(key: str) -> Column:
     """The key's value when it is a JSON string, else null."""
-    return F.when(_kind(key) == "STRING", F.expr(f"try_variant_get(v, '$.{key}', 'string')"))
+    return F.when(_kind(key) == "STRING", _get(key, "string"))
 
 
 def _number_of(key: str) -> Column:
     """The key as a double when it is a number or a numeric string, else null."""
     kind = _kind(key)
     numeric = (kind == "STRING") | kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE", "FLOAT")
-    return F.when(numeric, F.expr(f"try_cast(try_variant_get(v, '$.{key}', 'string') as double)"))
+    return F.when(numeric, _get(key, "string").try_cast("double"))
 
 
 def _levels_of(key: str) -> tuple[Column, Column, Column]:
@@ -141,7 +153,7 @@ def _levels_of(key: str) -> tuple[Column, Column, Column]:
     whose every element is a pair of numbers or numeric strings; ``levels``
     is array<struct<p double, q double>>, null unless ``ok``.
     """
-    raw = f"try_variant_get(v, '$.{key}', 'array<array<string>>')"
+    raw = f"try_variant_get({_var_name(key)}, '$', 'array<array<string>>')"
     parsed = F.expr(
         f"transform({raw}, l -> named_struct("
         "'p', try_cast(get(l, 0) as double), 'q', try_cast(get(l, 1) as double), 'n', size(l)))"
@@ -201,13 +213,22 @@ def decode_events(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "line", "symbol",
         F.when(one_object, F.expr("variant_get(wrapped, '$[0]')")).alias("v"),
     )
-
-    etype = F.expr("try_variant_get(v, '$.type', 'string')")
-    kind = (
-        F.when(F.col("v").isNull(), F.lit("malformed"))
+    fields = base.select(
+        "file_name", "line_no", "line", "symbol", F.col("v").isNull().alias("_malformed"),
+        *[F.expr(f"variant_get(v, '$.{k}')").alias(_var_name(k)) for k in KEYS],
+    )
+    fields = fields.select(
+        "*", *[F.expr(f"schema_of_variant({_var_name(k)})").alias(f"_t{i}") for i, k in enumerate(KEYS)]
+    )
+    etype = _get("type", "string")
+    fields = fields.withColumn(
+        "kind",
+        F.when(F.col("_malformed"), F.lit("malformed"))
         .when((_kind("type") == "STRING") & etype.isin(*EVENT_TYPES), etype)
-        .otherwise(F.lit("unknown_type"))
+        .otherwise(F.lit("unknown_type")),
     )
+    base = fields
+    kind = F.col("kind")
 
     snap_id = _int_of("lastUpdateId")
     _, bids_ok, bids = _levels_of("bids")
@@ -229,14 +250,8 @@ def decode_events(lines: DataFrame) -> DataFrame:
     )
     trade_ok = e_ok & t_ok & tid_ok & p_ok & q_ok & local_ok
 
-    n_bids = F.coalesce(
-        F.expr("array_size(try_variant_get(v, '$.b', 'array<variant>'))"),
-        F.expr("array_size(try_variant_get(v, '$.bids', 'array<variant>'))"),
-    )
-    n_asks = F.coalesce(
-        F.expr("array_size(try_variant_get(v, '$.a', 'array<variant>'))"),
-        F.expr("array_size(try_variant_get(v, '$.asks', 'array<variant>'))"),
-    )
+    n_bids = F.coalesce(F.array_size(_get("b", "array<variant>")), F.array_size(_get("bids", "array<variant>")))
+    n_asks = F.coalesce(F.array_size(_get("a", "array<variant>")), F.array_size(_get("asks", "array<variant>")))
 
     decoded = base.select(
         "file_name",
@@ -251,7 +266,7 @@ def decode_events(lines: DataFrame) -> DataFrame:
         _int_of("t").alias("trade_id"),
         _string_of("p").alias("price"),
         _string_of("q").alias("qty"),
-        F.when(_kind("m") == "BOOLEAN", F.expr("try_variant_get(v, '$.m', 'boolean')")).alias("taker_sold"),
+        F.when(_kind("m") == "BOOLEAN", _get("m", "boolean")).alias("taker_sold"),
         _int_of("expected_U").alias("expected_u"),
         _int_of("got_U").alias("got_u"),
         _int_of("timestamp_local_us").alias("local_us"),
@@ -271,7 +286,7 @@ def decode_events(lines: DataFrame) -> DataFrame:
         local_val.alias("local_us_or_zero"),
         F.when(kind == "trade", p_val).alias("trade_price"),
         F.when(kind == "trade", q_val).alias("trade_qty"),
-        F.when(kind == "trade", F.coalesce(F.expr("try_variant_get(v, '$.m', 'boolean')"), F.lit(False))).alias("trade_sold"),
+        F.when(kind == "trade", F.coalesce(_get("m", "boolean"), F.lit(False))).alias("trade_sold"),
     )
     return decoded
 
