@@ -113,3 +113,37 @@ def test_archive_keeps_objects_with_integer_receipt_time(spark):
     ]
     got = archive_records(spark.createDataFrame(rows, LINE_SCHEMA)).collect()
     assert [(r.line_no, r.hour_start_us) for r in got] == [(1, 1699999200000000)]
+
+
+def test_live_scores_equal_batch_scores(spark, tmp_path):
+    import pytest
+
+    from quoteflow.operators.features import MODEL_FEATURES, feature_matrix
+    from quoteflow.operators.model import score_with_models
+    from quoteflow.plans.modelling import scorable_rows
+    from quoteflow.streaming.live import live_scores
+
+    lines = read_feed_lines(spark, f"{data_dir('sf0.001')}/feed_lines.parquet")
+    symbols = [r.symbol for r in Normalisation(lines).book.select("symbol").distinct().collect()]
+    # A made-up model per symbol; only agreement between stream and batch matters here.
+    k = len(MODEL_FEATURES)
+    models = {s: ([0.1 * i for i in range(k)], [1.0 + i for i in range(k)], [0.3 - 0.05 * i for i in range(k)], 0.2)
+              for s in symbols}
+    table = spark.createDataFrame(
+        [(s, m[0], m[1], m[2], m[3]) for s, m in models.items()],
+        "symbol string, means array<double>, scales array<double>, coefficients array<double>, intercept double",
+    )
+    batch = score_with_models(scorable_rows(feature_matrix(Normalisation(lines).book)), table)
+    want = {(r.symbol, r.timestamp_exchange_us, r.last_update_id): r.prob_up for r in batch.collect()}
+
+    src, out = tmp_path / "src", tmp_path / "scores"
+    for i, part in enumerate(_parts(lines)):
+        part.coalesce(1).write.parquet(str(src / f"part{i}"))
+        stream = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").parquet(str(src))
+        q = (live_scores(stream, models).writeStream.format("parquet").option("path", str(out))
+             .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+        q.awaitTermination()
+    got = {(r.symbol, r.timestamp_exchange_us, r.last_update_id): r.prob_up for r in spark.read.parquet(str(out)).collect()}
+    assert set(got) == set(want)
+    for key, p in want.items():
+        assert got[key] == pytest.approx(p, rel=1e-9, abs=1e-12)
