@@ -62,6 +62,23 @@ def assign_epochs(decoded: DataFrame) -> DataFrame:
     )
 
 
+CHUNK = ["symbol", "epoch", "file_name"]
+
+
+def _carry(rows: DataFrame, summary: dict, name_agg: str, carried) -> DataFrame:
+    """Join to each row a value folded over the earlier chunks (files) of its epoch.
+
+    ``summary`` maps a column name to an aggregate over a chunk's rows;
+    ``carried(col, window)`` folds that column over the preceding chunks.
+    The per-chunk table is tiny: one row per raw file and epoch.
+    """
+    chunks = rows.groupBy(*CHUNK).agg(*[agg.alias(n) for n, agg in summary.items()])
+    earlier = Window.partitionBy("symbol", "epoch").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    col = next(iter(summary))
+    chunks = chunks.select(*CHUNK, carried(F.col(col), earlier).alias(name_agg))
+    return rows.join(chunks, CHUNK, "left")
+
+
 def classify_chain(epoched: DataFrame, bridge: bool = False) -> DataFrame:
     """Classify the book-relevant lines of each epoch.
 
@@ -74,38 +91,57 @@ def classify_chain(epoched: DataFrame, bridge: bool = False) -> DataFrame:
     with u <= L are ``SKIPPED_STALE`` (the book stays live), the first with
     U <= L + 1 <= u is accepted and one with U > L + 1 is a gap.
 
-    Rows are repartitioned by (symbol, epoch) once; the windows reuse that
-    partitioning, and so can the book fold that follows.
+    Windows run per (symbol, epoch, file) chunk, so a long epoch is spread
+    over its files. What a chunk needs from the epoch's earlier files (the
+    previous chain row's id, whether a delta already bridged the snapshot,
+    whether the book already failed) comes from tiny per-chunk tables
+    folded over the preceding files and joined back.
     """
     chain_kind = F.col("kind").isin("depth", "gap_marker") | _valid_snapshot()
     rows = epoched.where(chain_kind)
-    live = rows.where(F.col("epoch") >= 1).repartition("symbol", "epoch")
+    live = rows.where(F.col("epoch") >= 1).repartition(*CHUNK)
     dead = rows.where(F.col("epoch") == 0)
 
-    w = Window.partitionBy("symbol", "epoch").orderBy("file_name", "line_no")
+    w = Window.partitionBy(*CHUNK).orderBy("line_no")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     is_depth = F.col("kind") == "depth"
     valid = F.coalesce(F.col("valid"), F.lit(False))
     first, last = F.col("update_first"), F.col("update_last")
 
+    def any_before(flag):
+        return F.coalesce(F.max(F.when(flag, 1).otherwise(0)).over(before), F.lit(0)) == 1
+
+    def any_earlier(c, win):
+        return F.coalesce(F.max(c.cast("int")).over(win), F.lit(0)) == 1
+
     if bridge:
-        snap_id = F.first(F.when(F.col("kind") == "snapshot", last), ignorenulls=True).over(before)
-        bridging = is_depth & valid & (first <= snap_id + 1) & (last >= snap_id + 1)
-        live = live.withColumn("snap_id", snap_id).withColumn(
-            "bridged_before",
-            F.coalesce(F.max(F.when(bridging, 1).otherwise(0)).over(before), F.lit(0)) == 1,
+        # One valid snapshot per epoch: its id is the epoch's sync point.
+        snaps = live.where(F.col("kind") == "snapshot").groupBy("symbol", "epoch").agg(
+            F.max("update_last").alias("snap_id")
+        )
+        live = live.join(snaps, ["symbol", "epoch"], "left")
+        snap = F.col("snap_id")
+        bridging = is_depth & valid & (first <= snap + 1) & (last >= snap + 1)
+        live = live.withColumn("_bridging", bridging)
+        live = _carry(live, {"_b": F.bool_or("_bridging")}, "_bridged_earlier", any_earlier)
+        live = live.withColumn(
+            "bridged_before", F.coalesce(F.col("_bridged_earlier"), F.lit(False)) | any_before(F.col("_bridging"))
         )
         pre = ~F.col("bridged_before")
-        stale = is_depth & valid & pre & (last <= F.col("snap_id"))
-        chain_u = F.when(~stale & (F.col("kind") != "gap_marker"), last)
-        live = live.withColumn("chain_u", chain_u).withColumn(
-            "prev_u", F.last("chain_u", ignorenulls=True).over(before)
+        stale = is_depth & valid & pre & (last <= snap)
+        live = live.withColumn("chain_u", F.when(~stale & (F.col("kind") != "gap_marker"), last))
+        live = _carry(
+            live, {"_u": F.max_by("chain_u", F.when(F.col("chain_u").isNotNull(), F.col("line_no")))},
+            "_u_earlier", lambda c, win: F.last(c, ignorenulls=True).over(win),
         )
-        expected = F.when(pre, F.col("snap_id") + 1).otherwise(F.col("prev_u") + 1)
+        live = live.withColumn(
+            "prev_u", F.coalesce(F.last("chain_u", ignorenulls=True).over(before), F.col("_u_earlier"))
+        )
+        expected = F.when(pre, snap + 1).otherwise(F.col("prev_u") + 1)
         step = (
             F.when(~valid, F.lit("INVALID"))
             .when(pre & stale, F.lit("SKIPPED_STALE"))
-            .when(pre & (first <= F.col("snap_id") + 1), F.lit("OK"))
+            .when(pre & (first <= snap + 1), F.lit("OK"))
             .when(pre, F.lit("GAP"))
             .when(first > F.col("prev_u") + 1, F.lit("GAP"))
             .when(first < F.col("prev_u") + 1, F.lit("OUT_OF_ORDER"))
@@ -113,23 +149,13 @@ def classify_chain(epoched: DataFrame, bridge: bool = False) -> DataFrame:
             .otherwise(F.lit("INVALID"))
         )
     else:
-        live = live.withColumn("prev_u", F.lag(last).over(w))
-        expected = F.col("prev_u") + 1
-        step = (
-            F.when(~valid, F.lit("INVALID"))
-            .when(first > expected, F.lit("GAP"))
-            .when(first < expected, F.lit("OUT_OF_ORDER"))
-            .when(first == expected, F.lit("OK"))
-            .otherwise(F.lit("INVALID"))
-        )
-
+        return _classify_strict(live, dead, epoched.columns)
     live = live.withColumn("step", F.when(is_depth, step)).withColumn("expected_live", expected)
-    fails = (F.col("kind") == "gap_marker") | (
-        is_depth & ~F.col("step").isin("OK", "SKIPPED_STALE")
-    )
+    fails = (F.col("kind") == "gap_marker") | (is_depth & ~F.col("step").isin("OK", "SKIPPED_STALE"))
+    live = live.withColumn("_fails", fails)
+    live = _carry(live, {"_f": F.bool_or("_fails")}, "_failed_earlier", any_earlier)
     live = live.withColumn(
-        "failed_before",
-        F.coalesce(F.max(F.when(fails, 1).otherwise(0)).over(before), F.lit(0)) == 1,
+        "failed_before", F.coalesce(F.col("_failed_earlier"), F.lit(False)) | any_before(F.col("_fails"))
     )
     outcome = F.when(is_depth, F.when(F.col("failed_before"), F.lit("NOT_SYNCED")).otherwise(F.col("step")))
     # The recorder's own gap-marker fields are not needed past decoding.
@@ -147,6 +173,74 @@ def classify_chain(epoched: DataFrame, bridge: bool = False) -> DataFrame:
     return live, dead
 
 
+def _strict_step(valid, first, expected):
+    return (
+        F.when(~valid, F.lit("INVALID"))
+        .when(first > expected, F.lit("GAP"))
+        .when(first < expected, F.lit("OUT_OF_ORDER"))
+        .when(first == expected, F.lit("OK"))
+        .otherwise(F.lit("INVALID"))
+    )
+
+
+def _classify_strict(live: DataFrame, dead: DataFrame, columns) -> tuple[DataFrame, DataFrame]:
+    """The strict rule per (symbol, epoch, file) chunk with one per-chunk table.
+
+    Inside a chunk every row but the first knows its predecessor. The
+    chunk table holds each chunk's first row, last id and whether a later
+    row failed; an ordered pass over that table re-checks each first row
+    against the previous chunk's last id and folds failures over the
+    earlier files, and one join hands both back to the rows.
+    """
+    w = Window.partitionBy(*CHUNK).orderBy("line_no")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    is_depth = F.col("kind") == "depth"
+    valid = F.coalesce(F.col("valid"), F.lit(False))
+    first, last = F.col("update_first"), F.col("update_last")
+
+    def fails_if(step):
+        return (F.col("kind") == "gap_marker") | (is_depth & (step != "OK"))
+
+    rows = live.withColumns({"_rn": F.row_number().over(w), "_lag": F.lag(last).over(w)})
+    inner_step = _strict_step(valid, first, F.col("_lag") + 1)
+    chunks = rows.groupBy(*CHUNK).agg(
+        F.min_by(F.struct("kind", valid.alias("valid"), "update_first"), "_rn").alias("head"),
+        F.max_by("update_last", "_rn").alias("last_u"),
+        F.bool_or((F.col("_rn") > 1) & fails_if(inner_step)).alias("inner_fail"),
+    )
+    ew = Window.partitionBy("symbol", "epoch").orderBy("file_name")
+    prev_u = F.lag("last_u").over(ew)
+    head_step = _strict_step(F.col("head.valid"), F.col("head.update_first"), prev_u + 1)
+    head_fail = (F.col("head.kind") == "gap_marker") | ((F.col("head.kind") == "depth") & (head_step != "OK"))
+    chunks = chunks.withColumns({"_u_earlier": prev_u, "_chunk_fail": head_fail | F.col("inner_fail")})
+    chunks = chunks.select(
+        *CHUNK, "_u_earlier",
+        (F.coalesce(F.max(F.col("_chunk_fail").cast("int")).over(ew.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) == 1)
+        .alias("_failed_earlier"),
+    )
+    rows = rows.join(chunks, CHUNK, "left")
+    expected = F.when(F.col("_rn") == 1, F.col("_u_earlier")).otherwise(F.col("_lag")) + 1
+    step = F.when(is_depth, _strict_step(valid, first, expected))
+    rows = rows.withColumns({"step": step, "expected_live": expected})
+    fails = (F.col("kind") == "gap_marker") | (is_depth & (F.col("step") != "OK"))
+    failed_before = F.col("_failed_earlier") | (
+        F.coalesce(F.max(F.when(fails, 1).otherwise(0)).over(before), F.lit(0)) == 1
+    )
+    rows = rows.withColumn("failed_before", failed_before)
+    keep = [c for c in columns if c not in ("expected_u", "got_u")]
+    live = rows.select(
+        *keep,
+        F.when(is_depth, F.when(F.col("failed_before"), F.lit("NOT_SYNCED")).otherwise(F.col("step"))).alias("outcome"),
+        F.when(is_depth & ~F.col("failed_before"), F.col("expected_live")).alias("expected_u"),
+    )
+    dead = dead.select(
+        *keep,
+        F.when(is_depth, F.lit("NOT_SYNCED")).alias("outcome"),
+        F.lit(None).cast("bigint").alias("expected_u"),
+    )
+    return live, dead
+
+
 def sequence_outcomes(epoched: DataFrame, bridge: bool = False) -> DataFrame:
     """One row per depth line: symbol, epoch, ids, expected_u and outcome."""
     live, dead = classify_chain(epoched, bridge=bridge)
