@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from quoteflow.operators.book import BOOK_COLUMNS, BOOK_DEPTH, book_rows, fold_book
 from quoteflow.operators.sequence import assign_epochs, classify_chain
 from quoteflow.operators.trades import TRADE_COLUMNS, trade_rows
-from quoteflow.session import spread
+from quoteflow.session import materialise, spread
 from quoteflow.sources.feed import decode_events, file_name_parts, parse_file_names
 
+# Per-file tables with up to this many rows (about 100 bytes each) are broadcast.
+MAX_BROADCAST_FILES = 200_000
+
 STAT_COUNTERS = [
     "snapshot_rows", "trade_rows", "malformed_lines", "invalid_events", "pre_sync_skipped",
     "gaps", "out_of_order", "gap_markers", "unknown_type",
@@ -53,11 +56,26 @@ class Normalisation:
 
     @cached_property
     def epoched(self) -> DataFrame:
-        return assign_epochs(self.decoded.drop("line"))
+        # Counting distinct file names reads one column, no JSON; it bounds
+        # the per-file table that the epoch join would otherwise shuffle for.
+        few_files = self.lines.select("file_name").distinct().limit(MAX_BROADCAST_FILES + 1).count()
+        # Only lines that mention "snapshot" (or hide letters behind \u escapes)
+        # can be snapshots; decoding just those gives the per-file table.
+        maybe = self.lines.where(F.col("line").contains("snapshot") | F.col("line").contains("\\u"))
+        snapshots = decode_events(maybe)
+        if self.seed is not None:
+            snapshots = snapshots.unionByName(self.seed)
+        epoched = assign_epochs(
+            self.decoded.drop("line"), broadcast_files=few_files <= MAX_BROADCAST_FILES, snapshots=snapshots
+        )
+        # Trades, statistics and the chain all start here: decode once.
+        return materialise(epoched, "epoched")
 
     @cached_property
     def classified(self) -> tuple[DataFrame, DataFrame]:
-        return classify_chain(self.epoched, bridge=self.bridge)
+        live, dead = classify_chain(self.epoched, bridge=self.bridge)
+        # The fold, its seeds, outcomes and statistics all read the chain.
+        return materialise(live, "chain"), dead
 
     @property
     def live(self) -> DataFrame:
@@ -79,7 +97,7 @@ class Normalisation:
 
     @cached_property
     def folded(self) -> DataFrame:
-        return fold_book(self.live, self.depth)
+        return materialise(fold_book(self.live, self.depth), "folded")
 
     @cached_property
     def book(self) -> DataFrame:
@@ -88,7 +106,7 @@ class Normalisation:
 
     @cached_property
     def trades(self) -> DataFrame:
-        return trade_rows(self.decoded)
+        return trade_rows(self.epoched)
 
     @cached_property
     def file_statistics(self) -> DataFrame:
@@ -104,7 +122,7 @@ def file_statistics(run: Normalisation) -> DataFrame:
     order (0 with fewer than two rows). Rows of files with no usable date
     are not stored, so such files report 0 book and trade rows.
     """
-    d = run.decoded
+    d = run.epoched
     kind = F.col("kind")
     per_line = d.groupBy("file_name").agg(
         F.count_if((kind == "trade") & F.col("valid")).alias("trade_rows"),

@@ -9,7 +9,9 @@ This looks sequential but is not. An *epoch* is one valid snapshot and all
 lines up to the next one. Until an epoch's first failure every delta was
 accepted, so the expected first id of a delta is the previous chain row's
 last id plus one; after the first failure every delta is ``NOT_SYNCED``.
-Two window passes over (symbol, epoch) compute it without any Python.
+Windows compute it without any Python, per (symbol, epoch, raw file) chunk
+so that a long epoch is spread over its files; a tiny per-chunk table
+carries the previous id and any earlier failure across file boundaries.
 
 Epoch numbers are a running count of valid snapshots in log order. They are
 computed without ever putting a whole symbol in one task: snapshots are
@@ -30,16 +32,30 @@ def _valid_snapshot():
     return (F.col("kind") == "snapshot") & F.col("valid")
 
 
-def assign_epochs(decoded: DataFrame) -> DataFrame:
+def assign_epochs(decoded: DataFrame, broadcast_files: bool = False, snapshots: DataFrame | None = None) -> DataFrame:
     """Add ``epoch``: the number of valid snapshots up to and including each line.
 
-    0 means no snapshot has been seen yet in the symbol's log order.
+    0 means no snapshot has been seen yet in the symbol's log order. The
+    per-file table (one row per raw file) is broadcast when the caller has
+    counted the files and found them few, so the lines are not shuffled
+    for the join. ``snapshots``, when given, holds decoded lines that
+    include every snapshot (a cheap superset), so the per-file table need
+    not decode the whole log a second time.
     """
     is_snap = _valid_snapshot()
-    files = decoded.groupBy("symbol", "file_name").agg(
+    source = decoded if snapshots is None else snapshots
+    files = source.groupBy("symbol", "file_name").agg(
         F.count_if(is_snap).alias("file_snapshots"),
         F.array_sort(F.collect_list(F.when(is_snap, F.col("line_no")))).alias("snapshot_lines"),
     )
+    if snapshots is not None:
+        # Files with no snapshot candidate still need their epoch offset.
+        every = decoded.select("symbol", "file_name").distinct()
+        files = every.join(files, ["symbol", "file_name"], "left").select(
+            "symbol", "file_name",
+            F.coalesce("file_snapshots", F.lit(0)).alias("file_snapshots"),
+            F.coalesce("snapshot_lines", F.array().cast("array<bigint>")).alias("snapshot_lines"),
+        )
     before = Window.partitionBy("symbol").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select(
         "file_name",
@@ -55,6 +71,8 @@ def assign_epochs(decoded: DataFrame) -> DataFrame:
         F.array_contains("snapshot_lines", F.col("line_no")), 0
     ).otherwise(1)
     epoch = F.col("epoch_offset") + at_or_before.cast("bigint")
+    if broadcast_files:
+        files = F.broadcast(files)
     return (
         decoded.join(files, "file_name", "left")
         .withColumn("epoch", epoch)
