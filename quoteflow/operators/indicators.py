@@ -4,12 +4,11 @@ Bars are numbered within each (symbol, interval) series with the two-level
 ``ordering.sequence_rows`` and every indicator runs on overlapping chunks
 (``ordering.chunked_frames``), so a long series is never one task.
 
-The EMA and RSI are recurrences over the whole history. Their weights
-decay geometrically, by (1 - 2/(span + 1)) and 13/14 per bar, so terms
-more than ``HISTORY_BARS`` bars back weigh less than 1e-22 of the newest
-and fall below double precision; the frame keeps exactly that much history
-and the result equals the full recurrence to the last bit that a double
-can hold.
+The EMA and RSI are recurrences over the whole history whose weights
+decay geometrically, by (1 - 2/(span + 1)) and 13/14 per bar. They are
+computed as running geometric sums within chunks of bars plus the previous
+chunk's end sums (``geometric_sums``): linear in the number of bars, and
+equal to the full recurrence to double precision.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 
 from quoteflow.operators.ordering import chunked_frames, sequence_rows, trailing
 
-HISTORY_BARS = 700
 SERIES = ("symbol", "interval")
 EPS = 1e-9
 
@@ -33,32 +31,60 @@ def number_bars(bars: DataFrame) -> DataFrame:
     return seq.drop("prev_time", "is_break", "session_pos", "session_id")
 
 
-def _weighted_history(values: str, beta: float, w: Window):
-    """sum(beta^i * x[t-i]) and sum(beta^i) over the history frame, newest weight 1."""
-    frame = w.rowsBetween(-HISTORY_BARS, 0)
-    hist = F.collect_list(F.col(values)).over(frame)
-    start = F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den"))
-    return F.aggregate(
-        hist, start,
-        lambda acc, x: F.struct((acc["num"] * beta + x).alias("num"), (acc["den"] * beta + 1).alias("den")),
+GEOMETRIC_CHUNK = 1000
+
+
+def geometric_sums(seq: DataFrame, value: str, beta: float, chunk: int = GEOMETRIC_CHUNK) -> DataFrame:
+    """Add ``gs_num`` = sum(beta^(t-j) * x_j) and ``gs_den`` = sum(beta^(t-j)) over bars j <= t.
+
+    Bars are cut into chunks of ``chunk`` bars. Inside a chunk both sums are
+    running sums of terms rescaled by beta^-(offset), so each costs one
+    ordered pass; the previous chunk's end sums, decayed, are added from a
+    small per-chunk table. Chunks further back weigh at most
+    beta^chunk (below 1e-32 for the spans used here) and are dropped,
+    which leaves the result exact to double precision. Null values count
+    as no term.
+    """
+    c = F.floor(F.col("pos") / chunk).cast("bigint")
+    off = F.col("pos") - c * chunk
+    rows = seq.withColumns({"_c": c, "_off": off.cast("double")})
+    w = Window.partitionBy(*SERIES, "_c").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    up = F.pow(F.lit(1 / beta), F.col("_off"))
+    down = F.pow(F.lit(beta), F.col("_off"))
+    x = F.col(value)
+    rows = rows.withColumns(
+        {
+            "_s": F.sum(F.when(x.isNotNull(), x * up)).over(w) * down,
+            "_d": F.sum(F.when(x.isNotNull(), up)).over(w) * down,
+        }
     )
+    ends = rows.groupBy(*SERIES, "_c").agg(
+        F.max_by("_s", "pos").alias("_ps"), F.max_by("_d", "pos").alias("_pd")
+    ).withColumn("_c", F.col("_c") + 1)
+    rows = rows.join(ends, [*SERIES, "_c"], "left")
+    carry = F.pow(F.lit(beta), F.col("_off") + 1)
+    return rows.withColumns(
+        {
+            "gs_num": F.coalesce("_s", F.lit(0.0)) + carry * F.coalesce("_ps", F.lit(0.0)),
+            "gs_den": F.coalesce("_d", F.lit(0.0)) + carry * F.coalesce("_pd", F.lit(0.0)),
+        }
+    ).drop("_c", "_off", "_s", "_d", "_ps", "_pd")
 
 
 def ema(bars: DataFrame, span: int = 20) -> DataFrame:
     """Adjusted EMA of closes: weights (1 - a)^i over all earlier bars, a = 2/(span+1)."""
     beta = 1 - 2 / (span + 1)
     name = f"ema_{span}"
-
-    def compute(frame, w):
-        s = _weighted_history("close", beta, w)
-        return frame.withColumn(name, s["num"] / s["den"])
-
-    out = chunked_frames(number_bars(bars), SERIES, "pos", compute, HISTORY_BARS, 0, chunk_rows=20_000)
-    return out.select("symbol", "interval", "timestamp_us", "close", name)
+    out = geometric_sums(number_bars(bars), "close", beta)
+    return out.select("symbol", "interval", "timestamp_us", "close", (F.col("gs_num") / F.col("gs_den")).alias(name))
 
 
 def rsi(bars: DataFrame, period: int = 14) -> DataFrame:
-    """Wilder RSI: simple means over the first ``period`` changes, then (n-1)/n smoothing."""
+    """Wilder RSI: simple means over the first ``period`` changes, then (n-1)/n smoothing.
+
+    Unrolled, avg[t] = beta^(t-n) * seed + sum over n < j <= t of beta^(t-j) * x[j] / n
+    with beta = (n-1)/n, so it is a seed term plus two geometric sums.
+    """
     n = period
     beta = (n - 1) / n
     seq = number_bars(bars)
@@ -72,26 +98,20 @@ def rsi(bars: DataFrame, period: int = 14) -> DataFrame:
     first = moves.where((F.col("pos") >= 1) & (F.col("pos") <= n)).groupBy(*SERIES).agg(
         F.avg("gain").alias("g0"), F.avg("loss").alias("l0"), F.count(F.lit(1)).alias("k0")
     )
-    moves = moves.join(first, list(SERIES), "left")
-
-    def smooth(frame, w):
-        after_seed = F.col("pos") > n
-        frame = frame.withColumns(
-            {"g_in": F.when(after_seed, F.col("gain") / n), "l_in": F.when(after_seed, F.col("loss") / n)}
-        )
-        decay = F.pow(F.lit(beta), (F.col("pos") - n).cast("double"))
-        out = {}
-        for side, seed in (("g", "g0"), ("l", "l0")):
-            s = _weighted_history(f"{side}_in", beta, w)
-            out[f"avg_{side}"] = F.coalesce(s["num"], F.lit(0.0)) + decay * F.col(seed)
-        return frame.withColumns(out)
-
-    avg = chunked_frames(moves, SERIES, "pos", smooth, HISTORY_BARS, 0, chunk_rows=20_000)
+    after_seed = F.col("pos") > n
+    moves = moves.join(first, list(SERIES), "left").withColumns(
+        {"g_in": F.when(after_seed, F.col("gain") / n), "l_in": F.when(after_seed, F.col("loss") / n)}
+    )
+    decay = F.pow(F.lit(beta), (F.col("pos") - n).cast("double"))
+    gains = geometric_sums(moves, "g_in", beta).withColumn("avg_g", F.col("gs_num") + decay * F.col("g0"))
+    both = geometric_sums(gains.drop("gs_num", "gs_den"), "l_in", beta).withColumn(
+        "avg_l", F.col("gs_num") + decay * F.col("l0")
+    )
     value = F.when(F.col("avg_l") == 0, F.lit(100.0)).otherwise(
         100 - 100 / (1 + F.col("avg_g") / F.col("avg_l"))
     )
     ready = (F.col("pos") >= n) & (F.col("k0") == n)
-    return avg.select("symbol", "interval", "timestamp_us", F.when(ready, value).alias(name))
+    return both.select("symbol", "interval", "timestamp_us", F.when(ready, value).alias(name))
 
 
 def volatility_ratio(bars: DataFrame, window: int = 20, median_window: int = 100) -> DataFrame:

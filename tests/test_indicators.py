@@ -86,3 +86,17 @@ def test_volatility_ratio_matches_pandas(spark):
             assert g is None or math.isnan(g)
         else:
             assert g == pytest.approx(w, rel=1e-9)
+
+
+def test_geometric_sums_cross_chunks(spark):
+    rng = np.random.default_rng(4)
+    xs = list(rng.normal(size=350))
+    df = spark.createDataFrame(
+        [("TESTUSDQ", "1m", i, float(x)) for i, x in enumerate(xs)], "symbol string, interval string, pos bigint, x double"
+    )
+    got = I.geometric_sums(df, "x", 0.5, chunk=100).orderBy("pos").collect()
+    num = den = 0.0
+    for g, x in zip(got, xs):
+        num, den = 0.5 * num + x, 0.5 * den + 1
+        assert g.gs_num == pytest.approx(num, rel=1e-12, abs=1e-12)
+        assert g.gs_den == pytest.approx(den, rel=1e-12)
