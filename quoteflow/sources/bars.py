@@ -53,7 +53,7 @@ def write_bars(bars: DataFrame, path: str) -> None:
     bars.write.mode("overwrite").partitionBy("symbol", "interval").parquet(path)
 
 
-# Reference SQL (DuckDB) for bar loading, over a view named kline_bars.
+# Bar loading as DuckDB SQL over a view named kline_bars, to check the Spark job.
 LOAD_BARS_SQL = """
 SELECT open_time_ms * 1000 AS timestamp_us,
        TRY_CAST(open AS DOUBLE) AS open, TRY_CAST(high AS DOUBLE) AS high,

@@ -318,7 +318,7 @@ def quarantine(decoded: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the file-name split, over a view named feed_lines:
+# The file-name split as DuckDB SQL over a view named feed_lines, to check the Spark job:
 # one row per distinct file, date and hour only for a well-formed stem with a
 # real calendar date and an hour 00..23, line count including blank lines.
 PARSE_FILE_NAMES_SQL = """
