@@ -46,9 +46,7 @@ def test_segment_dates_and_folds(spark):
     assert max(by_seg["X"]) == dt.date(2026, 3, 4)
     folds = M.walk_forward_folds(sd, segs).collect()
     tests = sorted((r.fold, r.segment, r.date) for r in folds if r.role == "test")
-    assert [(s, d.day) for _, s, d in tests] == [("X", None)] * 0 + [
-        ("A", 6), ("B", 10), ("B", 11), ("B", 12), ("B", 13),
-    ]
+    assert [(s, d.day) for _, s, d in tests] == [("A", 6), ("B", 10), ("B", 11), ("B", 12), ("B", 13)]
     assert [f for f, _, _ in tests] == [0, 1, 2, 3, 4]
     fold1 = sorted((r.date.day, r.role) for r in folds if r.fold == 1)
     assert fold1 == [(6, "train"), (7, "train"), (8, "train"), (9, "embargo"), (10, "test")]
