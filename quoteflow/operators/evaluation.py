@@ -9,8 +9,9 @@ subset (earliest first, the next at least ``h`` rows after the last entry).
 The greedy selection is a recurrence, but it only couples candidates that
 lie within ``h`` rows of each other: a candidate at least ``h`` rows after
 the previous candidate is always taken. Candidates are therefore cut into
-such clusters and each cluster is resolved on its own in a grouped pandas
-function over candidate positions only.
+such clusters (numbered with the two-level ``ordering.sequence_rows``) and
+each cluster is resolved on its own in a grouped pandas function over
+candidate positions only.
 """
 
 from __future__ import annotations
@@ -158,14 +159,29 @@ def _greedy(h: int):
     return pick
 
 
-def round_trips(candidates: DataFrame, holding_rows: int = HOLDING_ROWS) -> DataFrame:
-    """The greedy non-overlapping subset of candidates within each session."""
+CLUSTER_BUCKET_ROWS = 100_000
+
+
+def round_trips(candidates: DataFrame, holding_rows: int = HOLDING_ROWS,
+                bucket_rows: int = CLUSTER_BUCKET_ROWS) -> DataFrame:
+    """The greedy non-overlapping subset of candidates within each session.
+
+    Clusters (runs of candidates less than ``h`` rows apart) are numbered
+    with the two-level ``sequence_rows`` over entry positions, treating a
+    step of ``h`` or more as a break, so even a session full of signals is
+    never one task; each cluster is then resolved in pandas.
+    """
     h = holding_rows
-    w = Window.partitionBy("symbol", "session_id").orderBy("entry_pos")
-    gap = F.col("entry_pos") - F.lag("entry_pos").over(w)
-    clustered = candidates.withColumn(
-        "cluster", F.sum(F.when(gap.isNull() | (gap >= h), 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    keyed = candidates.withColumnRenamed("session_id", "_session")
+    numbered = sequence_rows(
+        keyed, keys=("symbol", "_session"), order=("entry_pos",), time_col="entry_pos",
+        gap_us=h - 1, bucket_us=bucket_rows,
     )
+    clustered = numbered.select(
+        *[F.col(c) for c in keyed.columns if c != "_session"],
+        F.col("_session").alias("session_id"),
+        F.col("session_id").alias("cluster"),
+    ).select(*candidates.columns, "cluster")
     schema = clustered.schema
     return clustered.groupBy("symbol", "session_id", "cluster").applyInPandas(_greedy(h), schema).drop("cluster")
 

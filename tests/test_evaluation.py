@@ -53,7 +53,8 @@ def test_greedy_round_trips_never_overlap(spark):
         "symbol string, session_id bigint, entry_us bigint, entry_update_id bigint, exit_us bigint, "
         "entry_price double, exit_price double, net double, entry_pos bigint",
     )
-    got = sorted(r.entry_pos for r in E.round_trips(cands, 10).collect())
+    # Many small position buckets, so clusters cross bucket edges.
+    got = sorted(r.entry_pos for r in E.round_trips(cands, 10, bucket_rows=37).collect())
     want, nxt = [], None
     for p in positions:
         if nxt is None or p >= nxt:
