@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
+from types import ModuleType
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +80,18 @@ def blocks(offsets: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def kept_in_worker(name: str, key: Any, make: Callable[[], Any]) -> Any:
+    """An object that the tasks of one Python worker share, made anew when its key changes.
+
+    Task code arrives by value, with module variables of its own each time, so
+    what is to last is kept in a module of the process.
+    """
+    store = vars(sys.modules.setdefault("quoteflow_worker_state", ModuleType("quoteflow_worker_state")))
+    if store.get(name, (None,))[0] != key:
+        store[name] = (key, make())
+    return store[name][1]
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
     h = h ^ (h >> np.uint64(33))

@@ -8,6 +8,7 @@ known, down to single letters. A document's score is the sum over its words.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.common import prepare, split_words, table, text_key
+from quoteflow.llm.common import kept_in_worker, prepare, split_words, table, text_key
 from quoteflow.session import materialise
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -108,14 +109,14 @@ def _logs(counts: DataFrame, langs: list[str], least_share: float, by_length: bo
     return logs
 
 
-def _predict(shared):
+def _predict(shared, name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = LanguageModel(**shared.value)
-        cache: dict[str, tuple[np.ndarray | float, int]] = {}
+        cache: dict[str, tuple[np.ndarray | float, int]] = kept_in_worker("languages", name, dict)
         for batch in batches:
             firsts, codes, distinct = split_words(batch.column("text"))
             if len(cache) > CACHED_WORDS:
-                cache = {}
+                cache.clear()
             scores, letters = np.zeros((len(distinct), len(model.langs))), np.zeros(len(distinct), np.int64)
             for i, word in enumerate(pc.utf8_lower(distinct).to_pylist()):
                 if word not in cache:
@@ -151,7 +152,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     id_type = docs.schema[id_col].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     texts = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"), F.col(text_col).alias("text"))
-    found = texts.mapInArrow(_predict(shared), f"id {id_type}, text_key long, lang_pred string, score double")
+    found = texts.mapInArrow(_predict(shared, uuid.uuid4().hex), f"id {id_type}, text_key long, lang_pred string, score double")
     return found.withColumnRenamed("id", id_col)
 
 

@@ -22,17 +22,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.common import file_system, prepare, split_words, table, text_key
+from quoteflow.llm.common import file_system, kept_in_worker, prepare, split_words, table, text_key
 from quoteflow.session import scratch_path
 
 MAGIC = b"QFTK"
 BLOCK_IDS = 1 << 16
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -136,16 +137,11 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.by_word = by_word
-        self._forget()
-
-    def _forget(self) -> None:
         self.rows: dict[str, int] = {}
         self.flat, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
         """Encode words in one call and append their ids to the table."""
-        if len(self.rows) + len(words) > KNOWN_WORDS:
-            self._forget()
         done = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         of = np.array([-1 if w is None else w for w in done.word_ids], np.int64)
         counts = np.bincount(of, minlength=len(words)) if len(of) else np.zeros(len(words), np.int64)
@@ -153,25 +149,32 @@ class Encoder:
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
         self.flat = np.concatenate([self.flat, np.array(done.ids, np.uint32)])
 
+    def _forget(self) -> None:
+        """Keep the words that came first, which have the frequent ones among them."""
+        for word in list(self.rows)[KNOWN_WORDS:]:
+            del self.rows[word]
+        self.starts = self.starts[: KNOWN_WORDS + 1]
+        self.flat = self.flat[: self.starts[-1]]
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text, and all ids in a row. Null is empty."""
         if not self.by_word:
             done = self.tokenizer.encode_batch(texts.fill_null("").to_pylist(), add_special_tokens=False)
             ids = [np.array(d.ids, np.uint32) for d in done]
             return np.array([len(i) for i in ids], np.int64), np.concatenate([np.zeros(0, np.uint32), *ids])
-        firsts, codes, distinct = split_words(texts)
+        # A full stop or comma after a letter and before white space is a piece of its own anyway.
+        firsts, codes, distinct = split_words(pc.replace_substring_regex(texts, r"([A-Za-z])([.,]\s)", r"\1 \2"))
         words = [_plain(w) for w in distinct.to_pylist()]
         missing = [w for w in dict.fromkeys(words) if w not in self.rows]
         if missing:
-            if len(self.rows) + len(missing) > KNOWN_WORDS:
-                self._forget()
-                missing = list(dict.fromkeys(words))
             self._learn(missing)
         rows = np.fromiter((self.rows[w] for w in words), np.int64, len(words))[codes]
         lengths = np.diff(self.starts)[rows]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         at = np.repeat(self.starts[rows] - ends[:-1], lengths) + np.arange(ends[-1])
-        return np.diff(ends[firsts]), self.flat[at]
+        ids = self.flat[at]
+        self._forget()
+        return np.diff(ends[firsts]), ids
 
 
 def _plain(word: str) -> str:
@@ -189,7 +192,7 @@ def _write_files(folder: str, tokenizer_file: str, end_id: int | None, by_word:
                 fs, root = file_system(folder)
                 # A retried task writes another file; only files named in the index count.
                 path = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex[:12]}.tok"
-                encoder = Encoder(tokenizer_file, by_word)
+                encoder = kept_in_worker("encoder", (tokenizer_file, by_word), lambda: Encoder(tokenizer_file, by_word))
                 writer = TokenWriter(fs.open_output_stream(f"{root}/{path}"), encoder.bits)
             lengths, ids = encoder(batch.column("text"))
             if end_id is not None:
