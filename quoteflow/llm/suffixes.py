@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from quoteflow.llm.common import blocks, mixed, prepare, table, text_key, utf8, words_at
 
 WINDOW = 100
-ANCHOR = 24
+ANCHOR = 32
 LAST_ID = (1 << 63) - 1
 BUCKET_BYTES = 8 << 20
 
@@ -47,57 +47,64 @@ def _shifts() -> np.ndarray:
     return table
 
 
-def _refine(groups: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Split groups by a second key; numbers stay in sorted order."""
-    order = np.lexsort((keys, groups))
-    new = np.ones(len(order), np.int64)
-    new[1:] = (groups[order][1:] != groups[order][:-1]) | (keys[order][1:] != keys[order][:-1])
-    out = np.empty(len(order), np.int64)
-    out[order] = np.cumsum(new) - 1
-    return out
+def _refine(ranks: np.ndarray, tied: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Order tied suffixes by a further key; returns those that are still tied.
+
+    A suffix's rank is the number of suffixes before all that equal it so far,
+    so splitting a tie leaves the other ranks as they are.
+    """
+    if len(tied) == 0:
+        return tied
+    order = np.argsort(keys)
+    order = order[np.argsort(ranks[tied[order]], kind="stable")]
+    old, keys, tied = ranks[tied[order]], keys[order], tied[order]
+    at = np.arange(len(tied))
+    group = np.ones(len(tied) + 1, bool)
+    group[1:-1] = old[1:] != old[:-1]
+    part = group.copy()
+    part[1:-1] |= keys[1:] != keys[:-1]
+    first_of_group = np.maximum.accumulate(np.where(group[:-1], at, 0))
+    first_of_part = np.maximum.accumulate(np.where(part[:-1], at, 0))
+    ranks[tied] = old + first_of_part - first_of_group
+    return tied[~(part[:-1] & part[1:])]
 
 
 def equal_windows(data: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:
     """Group numbers of the positions ``at``, equal where the next ``window`` bytes are."""
     if len(at) == 0:
         return np.zeros(0, np.int64)
-    words = words_at(np.concatenate([data, np.zeros(window + 2 * PERIOD + 16, np.uint8)]), ">u8").astype(np.uint64)
+    words = words_at(np.concatenate([data, np.zeros(window + 2 * PERIOD + 16, np.uint8)]), ">u8")
     steps = [*range(0, window - 8, 8), window - 8]
 
     sample = np.flatnonzero(np.isin(np.arange(len(data) + PERIOD) % PERIOD, COVER))
-    ranks = np.zeros(len(sample), np.int64)
+    sample_ranks, tied = np.zeros(len(sample), np.int64), np.arange(len(sample))
     for step in steps:
-        ranks = _refine(ranks, words[sample + step])
-        if ranks.max() == len(ranks) - 1:
-            break
-    rank = np.zeros(len(data) + 2 * PERIOD, np.int64)
-    rank[sample] = ranks
+        tied = _refine(sample_ranks, tied, words[sample[tied] + step])
+    cover = np.zeros(len(data) + 2 * PERIOD, np.int64)
+    cover[sample] = sample_ranks
 
-    groups = np.zeros(len(at), np.int64)
+    ranks, tied = np.zeros(len(at), np.int64), np.arange(len(at))
     for step in (0, 8, 16, PERIOD - 8):
-        groups = _refine(groups, words[at + step])
+        tied = _refine(ranks, tied, words[at[tied] + step])
     shifts = _shifts()
-    open_ones = np.arange(len(at))
-    while len(open_ones):
-        # Compare each tied suffix with the first of its group: before, equal to or after it.
-        _, first, member = np.unique(groups[open_ones], return_index=True, return_inverse=True)
-        mine, pivot = at[open_ones], at[open_ones][first][member]
+    while len(tied):
+        # Compare each tied suffix with one of its group: before, equal to or after it.
+        _, first, member = np.unique(ranks[tied], return_index=True, return_inverse=True)
+        mine, pivot = at[tied], at[tied][first][member]
         shift = shifts[mine % PERIOD, pivot % PERIOD]
-        side = np.sign(rank[mine + shift] - rank[pivot + shift])
-        keys = np.zeros(len(at), np.int64)
-        keys[open_ones] = side
-        groups = _refine(groups, keys)
-        open_ones = open_ones[side != 0]
-        sizes = np.bincount(groups)
-        open_ones = open_ones[sizes[groups[open_ones]] > 1]
-
-    # The ranks look past the window's end, so neighbours in the order may still be equal within it.
-    _, first = np.unique(groups, return_index=True)
+        side = np.sign(cover[mine + shift] - cover[pivot + shift])
+        equal = np.zeros(len(at), bool)
+        equal[tied[side == 0]] = True
+        tied = _refine(ranks, tied, side)
+        tied = tied[~equal[tied]]
+
+    # The cover looks past the window's end, so neighbours in the order may still be equal within it.
+    _, first, member = np.unique(ranks, return_index=True, return_inverse=True)
     heads = at[first]
     differ = np.zeros(len(heads), bool)
     for step in steps:
         differ[1:] |= words[heads[1:] + step] != words[heads[:-1] + step]
-    return np.cumsum(differ)[groups]
+    return np.cumsum(differ)[member]
 
 
 def stretches(offsets: np.ndarray, data: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
@@ -216,15 +223,17 @@ def _sort_bucket(rows: pa.Table, window: int) -> tuple[pa.RecordBatch, np.ndarra
     texts = rows["piece"].combine_chunks().dictionary_encode()
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
     code, distinct = texts.indices.to_numpy(), texts.dictionary
-    offsets, data = utf8_bytes(distinct)
     _, first_row = np.unique(code, return_index=True)
     earliest = order[first_row]
 
-    # One suffix for each window of each distinct stretch.
+    # One suffix for each window of each distinct stretch, unless the bucket has no other stretch.
+    _, bucket, sizes = np.unique(rows["bucket"].to_numpy()[first_row], return_inverse=True, return_counts=True)
+    alone = sizes[bucket] == 1
+    offsets, data = utf8_bytes(distinct.filter(pa.array(~alone)))
     windows = np.diff(offsets) - window + 1
-    of = np.repeat(np.arange(len(distinct)), windows)
+    of = np.repeat(np.flatnonzero(~alone), windows)
     within = np.arange(len(of)) - np.repeat(np.cumsum(windows) - windows, windows)
-    groups = equal_windows(data, offsets[of] + within, window)
+    groups = equal_windows(data, np.repeat(offsets[:-1], windows) + within, window)
     leader = np.full(groups.max() + 1 if len(groups) else 0, len(order) + 1)
     np.minimum.at(leader, groups, earliest[of])
     repeated = leader[groups] < earliest[of]
@@ -239,7 +248,7 @@ def _sort_bucket(rows: pa.Table, window: int) -> tuple[pa.RecordBatch, np.ndarra
     first = np.concatenate([starts[own] + within[begins], starts[later]])
     end = np.concatenate([starts[own] + within[ends], starts[later] + counts[later] - 1]) + window
     fresh = np.zeros(len(order), bool)
-    fresh[first_row[np.unique(of[~repeated])]] = True
+    fresh[first_row[alone]] = fresh[first_row[of[~repeated]]] = True
     batch = pa.RecordBatch.from_arrays(
         [pa.array(places[0][found_rows]), pa.array(places[1][found_rows]), pa.array(first), pa.array(end)],
         ["id", "text_key", "first", "end"],
@@ -250,6 +259,8 @@ def _sort_bucket(rows: pa.Table, window: int) -> tuple[pa.RecordBatch, np.ndarra
 def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Offsets and bytes of a binary column."""
     column = column.cast(pa.large_binary())
+    if len(column) == 0:
+        return np.zeros(1, np.int64), np.zeros(0, np.uint8)
     offsets = np.frombuffer(column.buffers()[1], np.int64, len(column) + 1 + column.offset)[column.offset :]
     return offsets - offsets[0], np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
 
