@@ -21,7 +21,7 @@ from quoteflow.llm.common import prepare, table, text_key
 from quoteflow.session import materialise
 
 SIZE_PATTERN = r"[^\x20\x09-\x0D]+"
-SLICES = 1 << 14
+SLICES = 1 << 12
 WEIGHTS = (5, 2, 1)
 
 
