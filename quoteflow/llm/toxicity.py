@@ -159,10 +159,9 @@ def train_toxicity(
     labelled: DataFrame,
     text_col: str = "text",
     label_col: str = "toxic",
-    documents: int = TRAINING_DOCUMENTS,
     landmarks: int = LANDMARKS,
 ) -> ToxicityModel:
-    """Fit the machine on at most ``documents`` labelled texts, chosen by a hash of the text.
+    """Fit the machine on labelled texts: a sample, as in ``train_on_labels``.
 
     Rows without text or label are left out. If only one label occurs, every
     text scores as that label.
@@ -170,9 +169,7 @@ def train_toxicity(
     texts = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
     texts = texts.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
     texts = texts.withColumn("text_key", text_key(F.col("text")))
-    # At most ``documents`` keys, so the broadcast is small.
-    limit = texts.select("text_key").distinct().orderBy(F.xxhash64("text_key")).limit(documents)
-    texts = materialise(texts.join(F.broadcast(limit), "text_key", "left_semi"), "labelled-texts")
+    texts = materialise(texts, "labelled-texts")
     spoken = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}]*\s[^\p{L}\p{M}]*")))
     words = materialise(texts.select("text_key", "toxic", spoken.alias("word")).where("length(word) > 2").distinct(), "labelled-words")
 
@@ -241,10 +238,12 @@ def held_out(id_col: str = "doc_id"):
     return F.crc32(F.col(id_col).cast("string")) % 4 == 2
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from the labelled documents that aren't held out."""
-    known = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    return train_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+def train_on_labels(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+    """Learn from labelled documents that aren't held out: at most ``documents``, chosen by a hash of their ids."""
+    known = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic").distinct()
+    some = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(documents)
+    # The bound on the sample keeps the broadcast small.
+    return train_toxicity(docs.select("doc_id", "text").join(F.broadcast(some), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
