@@ -18,7 +18,7 @@ import pyarrow as pa
 from quoteflow.llm.common import mixed, words_at
 
 K, S = 24, 8
-KEPT = 64
+KEPT = 128
 
 FINGERPRINT = "array<struct<hash: long, at: int>>"
 
