@@ -6,13 +6,15 @@ Bars are numbered within each (symbol, interval) series with the two-level
 
 The EMA and RSI are recurrences over the whole history whose weights
 decay geometrically, by (1 - 2/(span + 1)) and 13/14 per bar. They are
-computed as running geometric sums within chunks of bars plus the previous
-chunk's end sums (``geometric_sums``): linear in the number of bars, and
+computed as running geometric sums within chunks of bars plus the sums
+carried from all earlier chunks (``geometric_sums``): linear in the number of bars, and
 equal to the full recurrence to double precision.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,12 +41,12 @@ def geometric_sums(seq: DataFrame, value: str, beta: float, chunk: int = GEOMETR
 
     Bars are cut into chunks of ``chunk`` bars. Inside a chunk both sums are
     running sums of terms rescaled by beta^-(offset), so each costs one
-    ordered pass; the previous chunk's end sums, decayed, are added from a
-    small per-chunk table. Chunks further back weigh at most
-    beta^chunk (below 1e-32 for the spans used here) and are dropped,
-    which leaves the result exact to double precision. Null values count
-    as no term.
+    ordered pass. The decayed sums of all earlier chunks are folded in a
+    small per-chunk table and added, so no bar is ever left out. Chunks are
+    kept short enough for the rescaling to stay within a double. Null values
+    count as no term.
     """
+    chunk = max(1, min(chunk, int(600 / -math.log(beta))))
     c = F.floor(F.col("pos") / chunk).cast("bigint")
     off = F.col("pos") - c * chunk
     rows = seq.withColumns({"_c": c, "_off": off.cast("double")})
@@ -58,9 +60,14 @@ def geometric_sums(seq: DataFrame, value: str, beta: float, chunk: int = GEOMETR
             "_d": F.sum(F.when(x.isNotNull(), up)).over(w) * down,
         }
     )
-    ends = rows.groupBy(*SERIES, "_c").agg(
-        F.max_by("_s", "pos").alias("_ps"), F.max_by("_d", "pos").alias("_pd")
-    ).withColumn("_c", F.col("_c") + 1)
+    ends = rows.groupBy(*SERIES, "_c").agg(F.max_by("_s", "pos").alias("_es"), F.max_by("_d", "pos").alias("_ed"))
+    earlier = Window.partitionBy(*SERIES).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+
+    def carried(end: str):
+        sums = F.collect_list(F.coalesce(end, F.lit(0.0))).over(earlier)
+        return F.aggregate(sums, F.lit(0.0), lambda total, x: total * F.lit(beta**chunk) + x)
+
+    ends = ends.select(*SERIES, "_c", carried("_es").alias("_ps"), carried("_ed").alias("_pd"))
     rows = rows.join(ends, [*SERIES, "_c"], "left")
     carry = F.pow(F.lit(beta), F.col("_off") + 1)
     return rows.withColumns(

@@ -17,8 +17,10 @@ def bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_kline_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and store the bars table (by symbol and interval) and return it."""
     path = scratch_path(spark, "bars")
-    write_bars(bars(spark, data_dir), path)
-    return spark.read.parquet(path).select(*BAR_COLUMNS)
+    loaded = bars(spark, data_dir)
+    write_bars(loaded, path)
+    # With the schema given, an interval such as "1d" isn't read back as a number.
+    return spark.read.schema(loaded.schema).parquet(path).select(*BAR_COLUMNS)
 
 
 def bar_ema(spark: SparkSession, data_dir: str) -> DataFrame:

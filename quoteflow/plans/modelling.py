@@ -211,6 +211,7 @@ def _boosted(spark: SparkSession, data_dir: str):
     """
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
 
     wf = walk_forward(spark, data_dir)
     data = materialise(
@@ -231,7 +232,7 @@ def _boosted(spark: SparkSession, data_dir: str):
         part = data.where((F.col("symbol") == c.symbol) & (F.col("fold") == c.fold))
         model = GBTClassifier(featuresCol="x", labelCol="y", **GBT_PARAMS).fit(part.where(F.col("role") == "train"))
         prob = model.transform(part.where(F.col("role") == "test")).select(
-            "symbol", "fold", "y", F.get(F.expr("vector_to_array(probability)"), 1).alias("prob_up")
+            "symbol", "fold", "y", F.get(vector_to_array("probability"), 1).alias("prob_up")
         )
         scored.append(prob)
         imp = model.featureImportances.toArray()

@@ -100,3 +100,23 @@ def test_geometric_sums_cross_chunks(spark):
         num, den = 0.5 * num + x, 0.5 * den + 1
         assert g.gs_num == pytest.approx(num, rel=1e-12, abs=1e-12)
         assert g.gs_den == pytest.approx(den, rel=1e-12)
+
+
+def test_long_flat_stretches_and_long_spans_keep_their_history(spark):
+    rng = np.random.default_rng(4)
+    moving = list(np.round(100 + np.cumsum(rng.normal(size=500)), 4))
+    closes = moving + [moving[-1]] * 2500 + list(np.round(moving[-1] + np.cumsum(rng.normal(size=500)), 4))
+    bars = _bars(spark, closes)
+    want = pd.Series(closes).ewm(span=500, adjust=True).mean()
+    got = I.ema(bars, span=500).orderBy("timestamp_us").toPandas()
+    assert np.allclose(got.ema_500.to_numpy(), want.to_numpy(), rtol=1e-10)
+    rsi = I.rsi(bars).orderBy("timestamp_us").toPandas().rsi_14.to_numpy()
+    assert np.allclose(rsi[14:], np.array(_wilder(closes)[14:], float), rtol=1e-6)
+
+
+def test_stored_intervals_stay_text(spark, tmp_path):
+    from quoteflow.plans.bars import load_kline_bars
+
+    rows = [("TESTUSDQ", "1d", 0, 59_999, "1", "2", "0.5", "1.5", "10", 3)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/kline_bars.parquet")
+    assert [r.interval for r in load_kline_bars(spark, str(tmp_path)).collect()] == ["1d"]

@@ -147,3 +147,14 @@ def test_live_scores_equal_batch_scores(spark, tmp_path):
     assert set(got) == set(want)
     for key, p in want.items():
         assert got[key] == pytest.approx(p, rel=1e-9, abs=1e-12)
+
+
+def test_streams_read_a_folder_of_part_files(spark, tmp_path):
+    from quoteflow.plans.streams import archive_feed_hourly
+
+    from conftest import data_dir
+
+    source = data_dir("sf0.001")
+    spark.read.parquet(f"{source}/feed_lines.parquet").repartition(3).write.parquet(f"{tmp_path}/feed_lines.parquet")
+    whole = archive_feed_hourly(spark, source).count()
+    assert archive_feed_hourly(spark, str(tmp_path)).count() == whole > 0
