@@ -32,7 +32,8 @@ def test_folds_skip_missing_days_and_overlap_across_segments(spark):
     )
     dates = M.segment_dates(feats, segs)
     days = {name: sorted(r.date.day for r in dates.where(F.col("segment") == name).collect()) for name in bounds}
-    assert days == {"long": present[:8], "late": [8, 9, 10, 11, 12], "brief": [10]}
+    # A day belongs to a segment if any part of it does.
+    assert days == {"long": present[:8], "late": [8, 9, 10, 11, 12], "brief": [10, 11]}
 
     folds = {}
     for r in M.walk_forward_folds(dates, segs).collect():
