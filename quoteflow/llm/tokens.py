@@ -33,7 +33,7 @@ from quoteflow.session import scratch_path
 
 MAGIC = b"QFTK"
 BLOCK_IDS = 1 << 16
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
