@@ -119,13 +119,12 @@ PROBE_SCHEMA = (
 )
 
 
-def reconstruction_check(probes: DataFrame, book: DataFrame) -> DataFrame:
-    """Compare each independent depth probe with the rebuilt row of the same symbol and id.
+def _compare_probes(probes: DataFrame, book: DataFrame) -> DataFrame:
+    """Each probe with ``differences``, the levels in which it departs from the rebuilt book.
 
     Only book rows whose (symbol, id) was probed are read past a semi-join;
     of several, the first in log order is used. Levels are keyed by
-    (side, price as a number): a key on one side only, or with different
-    quantities, is a mismatch.
+    (side, price as a number). ``differences`` is null without a book row.
     """
     keys = probes.select("symbol", "last_update_id").distinct()
     rows = book.join(keys, ["symbol", "last_update_id"], "left_semi")
@@ -138,7 +137,7 @@ def reconstruction_check(probes: DataFrame, book: DataFrame) -> DataFrame:
 
     def probe_levels(col):
         return F.transform(
-            F.col(col),
+            F.coalesce(F.col(col), F.array().cast("array<array<string>>")),
             lambda lv: F.struct(
                 F.get(lv, 0).try_cast("double").alias("p"), F.get(lv, 1).try_cast("double").alias("q")
             ),
@@ -148,23 +147,41 @@ def reconstruction_check(probes: DataFrame, book: DataFrame) -> DataFrame:
         zipped = F.arrays_zip(F.col(f"b.{prices}").alias("p"), F.col(f"b.{qtys}").alias("q"))
         return F.filter(zipped, lambda s: ~F.isnan(s["p"]))
 
-    def mismatches(mine, other):
-        return F.size(
-            F.filter(mine, lambda a: ~F.exists(other, lambda b: (b["p"] == a["p"]) & (b["q"] == a["q"])))
+    def quantity(levels, price):
+        return F.get(F.filter(levels, lambda s: s["p"] == price), 0)["q"]
+
+    def row(side, price, probed, rebuilt):
+        return F.struct(
+            F.lit(side).alias("side"), price.alias("price"), probed.alias("probe_qty"), rebuilt.alias("rebuilt_qty")
         )
 
-    def one_sided(mine, other):
-        return F.size(F.filter(mine, lambda a: ~F.exists(other, lambda b: b["p"] == a["p"])))
+    def differences(side, probed, rebuilt):
+        mine = F.transform(probed, lambda s: row(side, s["p"], s["q"], quantity(rebuilt, s["p"])))
+        lacking = F.filter(rebuilt, lambda s: ~F.exists(probed, lambda m: m["p"] == s["p"]))
+        theirs = F.transform(lacking, lambda s: row(side, s["p"], F.lit(None).cast("double"), s["q"]))
+        return F.concat(F.filter(mine, lambda d: ~d["probe_qty"].eqNullSafe(d["rebuilt_qty"])), theirs)
+
+    bids = differences("bid", probe_levels("bids"), book_levels("bid_prices", "bid_quantities"))
+    asks = differences("ask", probe_levels("asks"), book_levels("ask_prices", "ask_quantities"))
+    return probes.join(first, ["symbol", "last_update_id"], "left").select(
+        "probe_id", "symbol", "last_update_id", F.when(F.col("b").isNotNull(), F.concat(bids, asks)).alias("differences")
+    )
+
 
-    joined = probes.join(first, ["symbol", "last_update_id"], "left")
-    pb, pa = probe_levels("bids"), probe_levels("asks")
-    bb, ba = book_levels("bid_prices", "bid_quantities"), book_levels("ask_prices", "ask_quantities")
-    # Keys on the probe side that differ or are missing, plus book keys the probe lacks.
-    count = mismatches(pb, bb) + one_sided(bb, pb) + mismatches(pa, ba) + one_sided(ba, pa)
-    matched = F.col("b").isNotNull()
-    return joined.select(
+def reconstruction_check(probes: DataFrame, book: DataFrame) -> DataFrame:
+    """Each independent depth probe against the rebuilt row of the same symbol and id.
+
+    A price on one side only, or with different quantities, is a mismatch.
+    """
+    matched, count = F.col("differences").isNotNull(), F.size("differences")
+    return _compare_probes(probes, book).select(
         "probe_id", "symbol", "last_update_id",
         matched.alias("matched"),
         F.when(matched, count).cast("int").alias("mismatched_levels"),
         F.when(matched, count == 0).alias("agrees"),
     )
+
+
+def reconstruction_check_levels(probes: DataFrame, book: DataFrame) -> DataFrame:
+    """The mismatches that ``reconstruction_check`` counts, one row each, with both quantities."""
+    return _compare_probes(probes, book).select("probe_id", "symbol", "last_update_id", F.inline("differences"))

@@ -249,3 +249,32 @@ def book_rows(folded: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
     ).where(F.col("date").isNotNull())
+
+
+def final_books(chain: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each symbol's book after its last line, from classified chain rows.
+
+    Returns (status, levels): per symbol whether the book is ``live`` and its
+    ``last_id``; and every level left at full depth (symbol, side ``b`` or
+    ``a``, p, q). An epoch starts with the snapshot that clears the book, so
+    the last write of each price in the last epoch is all there is to know.
+    """
+    last_epoch = chain.groupBy("symbol").agg(F.max("epoch").alias("epoch"))
+    tail = chain.join(last_epoch, ["symbol", "epoch"], "left_semi")
+    applied = (F.col("kind") == "snapshot") | (F.coalesce(F.col("outcome"), F.lit("")) == "OK")
+    place = F.struct("file_name", "line_no")
+    status = tail.groupBy("symbol").agg(
+        F.bool_and(applied).alias("live"),
+        F.max_by(F.when(applied, F.col("update_last")), F.when(applied, place)).alias("last_id"),
+    )
+
+    def writes(column: str, side: str):
+        return F.transform(
+            column, lambda s, i: F.struct(F.lit(side).alias("side"), s["p"].alias("p"), s["q"].alias("q"), i.alias("i"))
+        )
+
+    written = tail.where(applied).select(
+        "symbol", "file_name", "line_no", F.inline(F.concat(writes("bid_levels", "b"), writes("ask_levels", "a")))
+    )
+    levels = written.groupBy("symbol", "side", "p").agg(F.max_by("q", F.struct("file_name", "line_no", "i")).alias("q"))
+    return status, levels.where(F.col("q") > 0)

@@ -31,24 +31,25 @@ LATENCIES_MS = (0, 10, 50, 100, 500)
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:
-    """Distinct orders with side trimmed and lower-cased and the fee defaulted."""
+    """Distinct orders with the fee defaulted; ``way`` is the side without white space or capitals."""
     return orders.distinct().select(
         "order_id", "symbol", "submit_local_us",
-        F.lower(F.trim(F.col("side"))).alias("side"),
+        "side",
+        F.lower(F.regexp_replace("side", r"^\s+|\s+$", "")).alias("way"),
         "quantity",
         F.coalesce(F.col("fee_bps"), F.lit(DEFAULT_FEE_BPS)).alias("fee_bps"),
     )
 
 
 def _order_status(quote_price):
-    bad = ~F.col("side").isin("buy", "sell") | F.col("quantity").isNull() | (F.col("quantity") <= 0)
+    bad = F.col("way").isNull() | ~F.col("way").isin("buy", "sell") | F.col("quantity").isNull() | (F.col("quantity") <= 0)
     return F.when(bad, "rejected").when(F.col("quote").isNull() | quote_price.isNull(), "no_quote").otherwise("filled")
 
 
 def taker_fills(orders: DataFrame, book: DataFrame) -> DataFrame:
     """Each order priced as a taker at the best opposite quote in force at submission."""
     quoted = book_quotes_at(clean_orders(orders), book, F.col("submit_local_us"), by_local=True)
-    price = F.when(F.col("side") == "buy", F.col("quote.best_ask")).otherwise(F.col("quote.best_bid"))
+    price = F.when(F.col("way") == "buy", F.col("quote.best_ask")).otherwise(F.col("quote.best_bid"))
     status = _order_status(price)
     filled = status == "filled"
     return quoted.select(
@@ -69,7 +70,7 @@ def cost_and_impact(orders: DataFrame, book: DataFrame) -> DataFrame:
         "mid": Q.mid_price(),
     }
     quoted = book_quotes_at(clean_orders(orders), book, F.col("submit_local_us"), by_local=True, extra=levels)
-    buy = F.col("side") == "buy"
+    buy = F.col("way") == "buy"
     price = F.when(buy, F.col("quote.best_ask")).otherwise(F.col("quote.best_bid"))
     quoted = quoted.where(_order_status(price) == "filled")
     prices = F.when(buy, F.col("quote.ask_prices")).otherwise(F.col("quote.bid_prices"))

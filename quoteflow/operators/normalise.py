@@ -9,7 +9,7 @@ branch off before the shuffle. Statistics are small per-file aggregates.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.operators.book import BOOK_COLUMNS, BOOK_DEPTH, book_rows, fold_book
 from quoteflow.operators.sequence import assign_epochs, classify_chain
-from quoteflow.operators.trades import TRADE_COLUMNS, trade_rows
+from quoteflow.operators.trades import trade_rows
 from quoteflow.session import materialise, spread
 from quoteflow.sources.feed import decode_events, file_name_parts, parse_file_names
 
@@ -44,7 +44,6 @@ class Normalisation:
     depth: int = BOOK_DEPTH
     bridge: bool = False
     seed: DataFrame | None = None
-    _cache: dict = field(default_factory=dict, repr=False)
 
     @cached_property
     def decoded(self) -> DataFrame:
@@ -106,7 +105,11 @@ class Normalisation:
 
     @cached_property
     def trades(self) -> DataFrame:
-        return trade_rows(self.epoched)
+        """Trades need no book: unless the epochs are there already, only lines that can be trades are decoded."""
+        if "epoched" in self.__dict__:
+            return trade_rows(self.epoched)
+        maybe = self.lines.where(F.col("line").contains("trade") | F.col("line").contains("\\u"))
+        return trade_rows(decode_events(spread(maybe)))
 
     @cached_property
     def file_statistics(self) -> DataFrame:
@@ -190,7 +193,3 @@ def normalisation_totals(stats: DataFrame) -> DataFrame:
 
 def book_table(run: Normalisation) -> DataFrame:
     return run.book.select(*BOOK_COLUMNS)
-
-
-def trade_table(run: Normalisation) -> DataFrame:
-    return run.trades.select(*TRADE_COLUMNS)

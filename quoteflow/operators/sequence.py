@@ -58,6 +58,7 @@ def assign_epochs(decoded: DataFrame, broadcast_files: bool = False, snapshots:
         )
     before = Window.partitionBy("symbol").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select(
+        "symbol",
         "file_name",
         F.coalesce(F.sum("file_snapshots").over(before), F.lit(0)).cast("bigint").alias("epoch_offset"),
         "snapshot_lines",
@@ -74,7 +75,7 @@ def assign_epochs(decoded: DataFrame, broadcast_files: bool = False, snapshots:
     if broadcast_files:
         files = F.broadcast(files)
     return (
-        decoded.join(files, "file_name", "left")
+        decoded.join(files, ["symbol", "file_name"], "left")
         .withColumn("epoch", epoch)
         .drop("epoch_offset", "snapshot_lines")
     )

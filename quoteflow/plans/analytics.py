@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from quoteflow.functions import quotes as Q
 from quoteflow.operators import audit as A
 from quoteflow.operators import features as FE
+from quoteflow.operators import instant
 from quoteflow.operators import profile as P
 from quoteflow.operators.trades import TRADE_COLUMNS
-from quoteflow.plans.ingest import normalisation, store_normalised
+from quoteflow.plans.ingest import feed_lines, normalisation, store_normalised
 from quoteflow.session import scratch_path
 from quoteflow.sources.warehouse import register_views, write_partitioned
 
@@ -230,3 +231,14 @@ def reconstruction_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each depth probe against the rebuilt book row with the same symbol and update id."""
     probes = spark.read.schema(A.PROBE_SCHEMA).parquet(f"{data_dir}/depth_probes.parquet")
     return A.reconstruction_check(probes, _book(spark, data_dir))
+
+
+def reconstruction_check_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The levels in which depth probes and the rebuilt book differ, with both quantities."""
+    probes = spark.read.schema(A.PROBE_SCHEMA).parquet(f"{data_dir}/depth_probes.parquet")
+    return A.reconstruction_check_levels(probes, _book(spark, data_dir))
+
+
+def book_at_time(spark: SparkSession, data_dir: str, at_us: int = 1_888_963_200_000_000) -> DataFrame:
+    """The full-depth book of every symbol at an instant, by default 2029-11-10 00:00 UTC."""
+    return instant.book_at_time(feed_lines(spark, data_dir), at_us)

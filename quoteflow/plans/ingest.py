@@ -36,11 +36,6 @@ def normalisation(spark: SparkSession, data_dir: str, bridge: bool = False) -> N
     return Normalisation(feed_lines(spark, data_dir), bridge=bridge)
 
 
-def book(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Book rows of the normalisation job, with their log position."""
-    return normalisation(spark, data_dir).book
-
-
 def store_normalised(run: Normalisation, out_dir: str) -> dict[str, str]:
     """Write book rows and trades by (symbol, date), statistics keyed by symbol and file."""
     tables = {

@@ -150,8 +150,8 @@ def _levels_of(key: str) -> tuple[Column, Column, Column]:
     """Parse a level list ``[[price, qty], ...]`` held under ``key``.
 
     Returns (present, ok, levels). ``ok`` holds when the value is an array
-    whose every element is a pair of numbers or numeric strings; ``levels``
-    is array<struct<p double, q double>>, null unless ``ok``.
+    whose every element is a pair of numeric strings; ``levels`` is
+    array<struct<p double, q double>>, null unless ``ok``.
     """
     raw = f"try_variant_get({_var_name(key)}, '$', 'array<array<string>>')"
     parsed = F.expr(
@@ -159,7 +159,9 @@ def _levels_of(key: str) -> tuple[Column, Column, Column]:
         "'p', try_cast(get(l, 0) as double), 'q', try_cast(get(l, 1) as double), 'n', size(l)))"
     )
     bad = F.exists(parsed, lambda s: s.isNull() | (s["n"] != 2) | s["p"].isNull() | s["q"].isNull())
-    ok = F.expr(raw).isNotNull() & ~bad
+    # Text only: a JSON number has lost the decimals that the exchange sent.
+    texts = _kind(key).isin("ARRAY<ARRAY<STRING>>", "ARRAY<VOID>")
+    ok = F.expr(raw).isNotNull() & texts & ~bad
     levels = F.when(ok, F.transform(parsed, lambda s: F.struct(s["p"].alias("p"), s["q"].alias("q"))))
     return _present(key), ok, levels
 
@@ -170,6 +172,14 @@ def _int_or_zero(key: str) -> tuple[Column, Column]:
     return ok, F.when(~_present(key), F.lit(0).cast("bigint")).otherwise(_int_of(key))
 
 
+def _whole_or_zero(key: str) -> tuple[Column, Column]:
+    """(ok, value) for an optional number read as a whole one, in any notation: ``17``, ``17.0``, ``"17"``."""
+    numeric = _number_of(key)
+    value = F.coalesce(_int_of(key), F.when(numeric.isNotNull(), _get(key, "string").try_cast("bigint")), numeric.try_cast("bigint"))
+    ok = ~_present(key) | value.isNotNull()
+    return ok, F.when(~_present(key), F.lit(0).cast("bigint")).otherwise(value)
+
+
 def _number_or_zero(key: str) -> tuple[Column, Column]:
     """(ok, value) for an optional number: absent reads as 0, null or non-numeric is bad."""
     value = _number_of(key)
@@ -236,9 +246,11 @@ def decode_events(lines: DataFrame) -> DataFrame:
     b_present, b_ok, b_levels = _levels_of("b")
     a_present, a_ok, a_levels = _levels_of("a")
     e_ok, e_val = _int_or_zero("E")
-    t_ok, t_val = _int_or_zero("T")
-    tid_ok, tid_val = _int_or_zero("t")
     local_ok, local_val = _int_or_zero("timestamp_local_us")
+    sent_ok, sent_val = _whole_or_zero("E")
+    t_ok, t_val = _whole_or_zero("T")
+    tid_ok, tid_val = _whole_or_zero("t")
+    heard_ok, heard_val = _whole_or_zero("timestamp_local_us")
     p_ok, p_val = _number_or_zero("p")
     q_ok, q_val = _number_or_zero("q")
     first_id, last_id = _int_of("U"), _int_of("u")
@@ -248,7 +260,7 @@ def decode_events(lines: DataFrame) -> DataFrame:
         first_id.isNotNull() & last_id.isNotNull()
         & (~b_present | b_ok) & (~a_present | a_ok) & e_ok & local_ok
     )
-    trade_ok = e_ok & t_ok & tid_ok & p_ok & q_ok & local_ok
+    trade_ok = sent_ok & t_ok & tid_ok & p_ok & q_ok & heard_ok
 
     n_bids = F.coalesce(F.array_size(_get("b", "array<variant>")), F.array_size(_get("bids", "array<variant>")))
     n_asks = F.coalesce(F.array_size(_get("a", "array<variant>")), F.array_size(_get("asks", "array<variant>")))
@@ -280,10 +292,10 @@ def decode_events(lines: DataFrame) -> DataFrame:
         .alias("valid"),
         F.when(kind == "snapshot", bids).when(kind == "depth", F.coalesce(b_levels, F.array().cast(LEVELS))).alias("bid_levels"),
         F.when(kind == "snapshot", asks).when(kind == "depth", F.coalesce(a_levels, F.array().cast(LEVELS))).alias("ask_levels"),
-        F.when(kind == "depth", e_val * 1000).when(kind == "trade", e_val * 1000).alias("exchange_us"),
+        F.when(kind == "depth", e_val * 1000).when(kind == "trade", sent_val * 1000).alias("exchange_us"),
         F.when(kind == "trade", t_val * 1000).alias("trade_us"),
         F.when(kind == "trade", tid_val).alias("trade_number"),
-        local_val.alias("local_us_or_zero"),
+        F.when(kind == "trade", heard_val).otherwise(local_val).alias("local_us_or_zero"),
         F.when(kind == "trade", p_val).alias("trade_price"),
         F.when(kind == "trade", q_val).alias("trade_qty"),
         F.when(kind == "trade", F.coalesce(_get("m", "boolean"), F.lit(False))).alias("trade_sold"),

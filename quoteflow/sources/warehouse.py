@@ -10,6 +10,7 @@ under fixed names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PARTITION_COLUMNS = ("symbol", "date")
 
@@ -20,22 +21,18 @@ VIEWS = {"lob_snapshots": "lob_snapshots", "trades": "trades", "features": "feat
 def write_partitioned(df: DataFrame, path: str, partition_by=PARTITION_COLUMNS) -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_by``, replacing only its partitions.
 
-    Rows are first clustered by the partition columns so each task writes
-    few files rather than one per partition it happens to hold.
+    Rows are first brought together by the partition columns, so that each
+    task writes few files. The rebalance splits a large partition (a busy
+    symbol's day) over several tasks.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            df.repartition(*partition_by)
-            .write.mode("overwrite")
-            .option("compression", "snappy")
-            .partitionBy(*partition_by)
-            .parquet(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        df.hint("rebalance", *[F.col(c) for c in partition_by])
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "snappy")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.operators.book import BOOK_COLUMNS, BOOK_DEPTH, book_rows, fold_book
+from quoteflow.operators.book import BOOK_COLUMNS, BOOK_DEPTH, book_rows, final_books, fold_book
 from quoteflow.operators.normalise import STAT_COLUMNS, Normalisation
 from quoteflow.operators.trades import TRADE_COLUMNS
 from quoteflow.sources.feed import LEVELS, decode_events, file_name_parts
@@ -76,30 +76,8 @@ def seed_events(state: DataFrame, decoded_schema) -> DataFrame:
 
 def end_state(run: Normalisation, version: int) -> DataFrame:
     """Each symbol's book after its last line: full depth, last id and liveness."""
-    chain = run.live
-    last_epoch = run.epoched.groupBy("symbol").agg(F.max("epoch").alias("epoch"))
-    tail = chain.join(last_epoch, ["symbol", "epoch"], "left_semi")
-    fails = (F.col("kind") == "gap_marker") | ((F.col("kind") == "depth") & (F.col("outcome") != "OK"))
-    applied = tail.where((F.col("kind") == "snapshot") | (F.col("outcome") == "OK"))
-    status = tail.groupBy("symbol").agg(
-        (~F.bool_or(fails)).alias("live"),
-        F.max_by(F.when((F.col("kind") == "snapshot") | (F.col("outcome") == "OK"), F.col("update_last")),
-                 F.when((F.col("kind") == "snapshot") | (F.col("outcome") == "OK"), F.struct("file_name", "line_no"))).alias("last_id"),
-    )
-    levels = applied.select(
-        "symbol", "file_name", "line_no",
-        F.inline(F.concat(
-            F.transform("bid_levels", lambda s, i: F.struct(F.lit("b").alias("side"), s["p"].alias("p"), s["q"].alias("q"), i.alias("i"))),
-            F.transform("ask_levels", lambda s, i: F.struct(F.lit("a").alias("side"), s["p"].alias("p"), s["q"].alias("q"), i.alias("i"))),
-        )),
-        F.col("kind"),
-    )
-    # A snapshot clears the side before its levels land: writes before the
-    # epoch's snapshot do not exist here, since the epoch starts with it.
-    last_write = levels.groupBy("symbol", "side", "p").agg(
-        F.max_by("q", F.struct("file_name", "line_no", "i")).alias("q")
-    ).where(F.col("q") > 0)
-    book = last_write.groupBy("symbol").agg(
+    status, levels = final_books(run.live)
+    book = levels.groupBy("symbol").agg(
         F.array_sort(F.collect_list(F.when(F.col("side") == "b", F.struct("p", "q")))).alias("b"),
         F.array_sort(F.collect_list(F.when(F.col("side") == "a", F.struct("p", "q")))).alias("a"),
     )

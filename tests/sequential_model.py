@@ -38,6 +38,8 @@ def _levels(x):
     for lv in x:
         if not isinstance(lv, list) or len(lv) != 2:
             return None
+        if not (isinstance(lv[0], str) and isinstance(lv[1], str)):
+            return None
         p, q = _num(lv[0]), _num(lv[1])
         if p is None or q is None:
             return None
@@ -130,19 +132,7 @@ def normalise(rows, depth=20, bridge=False):
                 live = False
                 continue
             if kind == "trade":
-                ok = True
-                vals = {}
-                for k in ("E", "T", "t", "timestamp_local_us"):
-                    if k in o:
-                        if o[k] is None or _num(o[k]) is None:
-                            ok = False
-                        vals[k] = o[k]
-                    else:
-                        vals[k] = 0
-                for k in ("p", "q"):
-                    if k in o and _num(o[k]) is None:
-                        ok = False
-                if ok and all(_is_int(vals[k]) for k in ("E", "T", "t", "timestamp_local_us")):
+                if all(k not in o or _num(o[k]) is not None for k in ("E", "T", "t", "timestamp_local_us", "p", "q")):
                     st["trade_rows"] += 1
                 else:
                     st["invalid_events"] += 1

@@ -8,8 +8,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from quoteflow.operators.audit import PROBE_SCHEMA, reconstruction_check, reconstruction_check_levels
+from quoteflow.operators.instant import book_at_time
 from quoteflow.operators.normalise import STAT_COLUMNS, Normalisation, normalisation_totals
 from quoteflow.sources.feed import LINE_SCHEMA, read_feed_lines
+from quoteflow.streaming.resume import normalise_new_files
 
 from conftest import data_dir
 from sequential_model import normalise as model_normalise
@@ -176,3 +179,72 @@ def test_result_does_not_depend_on_partitioning(spark, partitions):
     base = sorted((r.file_name, r.line_no, r.last_update_id) for r in Normalisation(lines).book.collect())
     split = Normalisation(lines.repartition(partitions))
     assert sorted((r.file_name, r.line_no, r.last_update_id) for r in split.book.collect()) == base
+
+
+def test_trade_numbers_in_any_notation(spark):
+    # Made-up trades: whole numbers may be written as 17, 17.0 or "17".
+    trade = {"type": "trade", "E": E0, "T": E0, "t": 5, "p": "10.5", "q": "2", "timestamp_local_us": 7}
+    events = [trade, trade | {"E": float(E0), "t": "5"}, trade | {"T": None}, trade | {"E": "soon"}, {"type": "trade"}]
+    run = run_events(spark, events)
+    got = {r.line_no: (r.timestamp_exchange_us, r.trade_id, r.price) for r in run.trades.collect()}
+    assert got == {1: (E0 * 1000, 5, 10.5), 2: (E0 * 1000, 5, 10.5), 5: (0, 0, 0.0)}
+    assert run.file_statistics.first().trade_rows == 3
+
+
+def test_levels_must_be_text(spark):
+    numbers = {"type": "depth", "U": 104, "u": 104, "b": [[50000, 1.5]], "E": E0}
+    assert outcomes(run_events(spark, [SNAP, D1, numbers])) == ["OK", "INVALID"]
+    empty = {"type": "depth", "U": 104, "u": 104, "b": [], "a": [], "E": E0}
+    assert outcomes(run_events(spark, [SNAP, D1, empty])) == ["OK", "OK"]
+
+
+def test_saved_books_stay_with_their_symbols(spark, tmp_path):
+    def part(hour, event):
+        return _lines(spark, [(f"{s}_20231114_{hour}.ndjson", i + 1, json.dumps(e)) for s in "ABC" for i, e in enumerate(event)])
+
+    out, state = str(tmp_path / "out"), str(tmp_path / "state")
+    normalise_new_files(part("00", [SNAP, D1]), out, state)
+    second = normalise_new_files(part("01", [D2]), out, state)
+    assert sorted((r.symbol, r.last_update_id) for r in second.collect()) == [("A", 106), ("B", 106), ("C", 106)]
+    assert spark.read.parquet(f"{state}/books").count() == 6
+
+
+def test_book_at_an_instant(spark):
+    lines = _lines(spark, [("TESTUSDQ_20231114_22.ndjson", i + 1, json.dumps(e)) for i, e in enumerate([SNAP, D1, D2, GAP])])
+    got = book_at_time(lines, (E0 + 200) * 1000).collect()
+    assert {r.last_update_id for r in got} == {106}
+    bids = sorted((r.level, r.price, r.qty) for r in got if r.side == "bid")
+    asks = sorted((r.level, r.price, r.qty) for r in got if r.side == "ask")
+    assert bids == [(1, 50000, 1.5), (2, 49999, 2), (3, 49998, 0.5), (4, 49997, 3)]
+    assert asks == [(1, 50001, 1), (2, 50002, 0.8), (3, 50003, 0.3), (4, 50004, 0.2)]
+    # After the gap no book is live, and before the first line with a time nothing is known.
+    assert book_at_time(lines, (E0 + 300) * 1000).count() == 0
+    assert book_at_time(lines, E0).count() == 0
+
+
+def test_book_at_an_instant_equals_the_stored_row(spark):
+    lines = read_feed_lines(spark, f"{data_dir('sf0.001')}/feed_lines.parquet")
+    rows = Normalisation(lines).book
+    at = rows.agg(F.percentile_approx("timestamp_local_us", 0.5)).first()[0]
+    levels = book_at_time(lines, at).where("level <= 20").groupBy("symbol", "last_update_id", "side").agg(
+        F.array_sort(F.collect_list(F.struct("level", "price", "qty"))).alias("levels")
+    )
+    stored = {(r.symbol, r.last_update_id): r for r in rows.collect()}
+    found = [r for r in levels.collect() if (r.symbol, r.last_update_id) in stored]
+    assert found
+    for r in found:
+        row = stored[r.symbol, r.last_update_id]
+        prices, quantities = (row.bid_prices, row.bid_quantities) if r.side == "bid" else (row.ask_prices, row.ask_quantities)
+        want = [(p, q) for p, q in zip(prices, quantities) if not math.isnan(p)]
+        assert [(lv.price, lv.qty) for lv in r.levels] == want
+
+
+def test_probe_levels_that_differ(spark):
+    book = run_events(spark, [SNAP, D1]).book
+    bids = [["50000.0", "1.50"], ["49999", "9"], ["49990", "1"]]
+    asks = [["50001", "1"], ["50002", "0.8"], ["50003", "0.3"]]
+    probes = spark.createDataFrame([(1, "TESTUSDQ", 103, 0, bids, asks), (2, "TESTUSDQ", 999, 0, bids, asks)], PROBE_SCHEMA)
+    got = {(r.probe_id, r.side, r.price): (r.probe_qty, r.rebuilt_qty) for r in reconstruction_check_levels(probes, book).collect()}
+    assert got == {(1, "bid", 49999): (9, 2), (1, "bid", 49990): (1, None), (1, "bid", 49998): (None, 0.5)}
+    counts = {r.probe_id: (r.matched, r.mismatched_levels, r.agrees) for r in reconstruction_check(probes, book).collect()}
+    assert counts == {1: (True, 3, False), 2: (False, None, None)}
