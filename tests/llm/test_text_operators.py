@@ -204,6 +204,28 @@ def test_repeated_passages_go_and_offsets_point_at_them(docs, empty):
     assert passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_every_repeated_line_and_shared_passage_goes(spark):
+    # Invented texts without full stops or with few: shared passages start and end inside sentences.
+    plain = [prose(400, 70 + i).replace(".", "") for i in range(4)]
+    shared = " ".join(plain[0].split()[100:150])
+    chinese = "".join(chr(0x4E00 + random.Random(i).randrange(5000)) for i in range(60))
+    texts = [
+        plain[0] + "\nSee also\nx += 1",
+        " ".join(plain[1].split()[:90]) + " " + shared.upper() + " " + " ".join(plain[1].split()[90:]),
+        plain[2] + "\nsee  also\nx -= 1\nlast",
+        "一" + chinese + "二",
+        "三三" + chinese + "四",
+        "word " * 300,
+    ]
+    frame = prepare(spark).createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in passages.remove_repeated_passages(frame).collect()}
+    assert rows[0].text == texts[0] and rows[3].text == texts[3]
+    assert rows[1].text == plain[1] and [s["words"] for s in rows[1].removed] == [50]
+    assert rows[2].text == plain[2] + "\nx -= 1\nlast"
+    assert rows[4].text == "三三四"
+    assert rows[5].text.split() == ["word"] * 50
+
+
 def test_token_files_give_back_every_id(spark, docs, empty):
     from tokenizers import Tokenizer
 
