@@ -3,8 +3,13 @@
 A run of k bytes is a closed syncmer if the smallest hash among its inner
 runs of s bytes stands first or last in it. Whether it is one depends on
 its own bytes alone, so edits elsewhere in a text leave it in place. The
-fingerprint keeps the syncmers with the smallest hashes and where they
-stand; two texts are alike as far as they share them in the same order.
+fingerprint is a string of all syncmers and where they stand, so it grows
+with the text; two texts are alike as far as they share them in the same
+order.
+
+Each syncmer takes nine characters of six bits: 48 bits of its hash, then its
+distance from the one before. One of any K - S neighbouring runs is a syncmer,
+so the distance always fits.
 """
 
 from __future__ import annotations
@@ -18,9 +23,10 @@ import pyarrow as pa
 from quoteflow.llm.common import mixed, words_at
 
 K, S = 24, 8
-KEPT = 128
+DIGITS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
+SHIFTS = np.arange(48, -1, -6).astype(np.uint64)
 
-FINGERPRINT = "array<struct<hash: long, at: int>>"
+FINGERPRINT = "string"
 
 
 def _hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -56,41 +62,59 @@ def closed_syncmers(data: np.ndarray, k: int = K, s: int = S) -> tuple[np.ndarra
     return at, _hashes(data, k)[at]
 
 
-def fingerprint_bytes(text: bytes, kept: int = KEPT) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest distinct syncmer hashes in ascending order, with their first positions.
+def fingerprint_bytes(text: bytes) -> str:
+    """All closed syncmers of a text, in its order.
 
     A text without any syncmer is one anchor of its own; an empty text has none.
     """
     if not text:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return ""
     at, hashes = closed_syncmers(np.frombuffer(text, np.uint8))
     if len(at) == 0:
         padded = np.frombuffer(text + bytes(8), np.uint8)
-        return _hashes(padded, len(padded)), np.zeros(1, np.int64)
-    if len(hashes) > 4 * kept:
-        # Enough room for repeats among the smallest; if not, all are looked at.
-        some = np.argpartition(hashes, 4 * kept)[: 4 * kept]
-        some.sort()
-        found, first = np.unique(hashes[some], return_index=True)
-        if len(found) >= kept:
-            return found[:kept], at[some][first[:kept]]
-    found, first = np.unique(hashes, return_index=True)
-    return found[:kept], at[first[:kept]]
-
-
-def likeness(a: list, b: list, kept: int = KEPT) -> float:
-    """Share of the smallest anchors of both texts that stand in both, in the same order."""
+        at, hashes = np.zeros(1, np.int64), _hashes(padded, len(padded))
+    steps = np.diff(at, prepend=0).astype(np.uint64)
+    values = (hashes >> np.uint64(16) << np.uint64(6)) | steps
+    return DIGITS[(values[:, None] >> SHIFTS) & np.uint64(63)].tobytes().decode("ascii")
+
+
+def anchors(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes that a fingerprint holds."""
+    values = np.zeros(256, np.uint64)
+    values[DIGITS] = np.arange(64)
+    digits = values[np.frombuffer(fingerprint.encode("ascii"), np.uint8)].reshape(-1, len(SHIFTS))
+    hashes = np.zeros(len(digits), np.uint64)
+    for k in range(len(SHIFTS) - 1):
+        hashes = hashes << np.uint64(6) | digits[:, k]
+    return np.cumsum(digits[:, -1].astype(np.int64)), hashes
+
+
+def _numbered(hashes: np.ndarray) -> np.ndarray:
+    """Hashes changed by how often each came before, so that none comes twice."""
+    order = np.argsort(hashes, kind="stable")
+    ordered, at = hashes[order], np.arange(len(hashes))
+    new = np.append(True, ordered[1:] != ordered[:-1])[: len(at)]
+    before = at - np.maximum.accumulate(np.where(new, at, 0))
+    out = np.empty_like(hashes)
+    out[order] = ordered ^ mixed(before.astype(np.uint64))
+    return out
+
+
+def likeness(a: str, b: str) -> float:
+    """Share of the anchors of both texts that stand in both, in the same order."""
     if not a or not b:
         return float(not a and not b)
-    where_a = {x["hash"]: x["at"] for x in a}
-    where_b = {x["hash"]: x["at"] for x in b}
-    smallest = sorted(where_a.keys() | where_b.keys(), key=lambda h: h % (1 << 64))[:kept]
-    shared = sorted((where_a[h], where_b[h]) for h in smallest if h in where_a and h in where_b)
-    run: list[int] = []  # longest rising run of positions in b
-    for _, at in shared:
-        place = bisect_left(run, at)
-        run[place : place + 1] = [at]
-    return len(run) / len(smallest)
+    (_, in_a), (_, in_b) = anchors(a), anchors(b)
+    _, where_a, where_b = np.intersect1d(_numbered(in_a), _numbered(in_b), return_indices=True)
+    places = where_b[np.argsort(where_a)]
+    run: list[int] = []  # longest rising run of places in b
+    if np.all(places[1:] > places[:-1]):
+        run = places.tolist()
+    else:
+        for at in places.tolist():
+            place = bisect_left(run, at)
+            run[place : place + 1] = [at]
+    return len(run) / (len(in_a) + len(in_b) - len(places))
 
 
 def fingerprint_pairs(columns: list[str]):
@@ -106,17 +130,11 @@ def fingerprint_pairs(columns: list[str]):
             kept = {c: batch.column(c) for c in batch.schema.names if c not in columns}
             prints = {}
             for c in columns:
-                found = [fingerprint_bytes((t or "").encode("utf-8", "replace")) for t in batch.column(c).to_pylist()]
-                prints[c] = [
-                    [{"hash": h, "at": p} for h, p in zip(x.view(np.int64).tolist(), y.tolist())] for x, y in found
-                ]
+                prints[c] = [fingerprint_bytes((t or "").encode("utf-8", "replace")) for t in batch.column(c).to_pylist()]
             for c in columns:
-                kept[f"{c}_print"] = pa.array(prints[c], ANCHORS)
+                kept[f"{c}_print"] = pa.array(prints[c], pa.string())
             for c in columns[1:]:
                 kept[f"{c}_likeness"] = pa.array([likeness(a, b) for a, b in zip(prints[columns[0]], prints[c])], pa.float64())
             yield pa.RecordBatch.from_pydict(kept)
 
     return run
-
-
-ANCHORS = pa.list_(pa.struct([("hash", pa.int64()), ("at", pa.int32())]))

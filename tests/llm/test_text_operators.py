@@ -276,9 +276,7 @@ def test_altered_insults_are_found(spark, docs, empty):
 
 def test_fingerprints_follow_shared_text():
     def near(a, b):
-        found = [syncmers.fingerprint_bytes(t.encode()) for t in (a, b)]
-        prints = [[{"hash": int(h), "at": int(p)} for h, p in zip(x.view(np.int64), y)] for x, y in found]
-        return syncmers.likeness(*prints)
+        return syncmers.likeness(*[syncmers.fingerprint_bytes(t.encode()) for t in (a, b)])
 
     a, b = prose(600, 1), prose(600, 2)
     assert near(a, a) == 1 and near("", "") == 1 and near("", a) == 0 and near("hi", "hi") == 1
@@ -290,6 +288,18 @@ def test_fingerprints_follow_shared_text():
     assert abs(np.mean(shares)) < 0.1 and near(a, c) < 0.05
 
 
+def test_fingerprints_of_long_texts_keep_every_syncmer():
+    text = prose(20_000, 7)
+    found = syncmers.fingerprint_bytes(text.encode())
+    at, hashes = syncmers.closed_syncmers(np.frombuffer(text.encode(), np.uint8))
+    places, short = syncmers.anchors(found)
+    assert isinstance(found, str) and len(at) > 10_000
+    assert (places == at).all() and (short == hashes >> np.uint64(16)).all()
+    edited = text[:60_000] + prose(10, 8) + text[60_060:]
+    assert 0.99 < syncmers.likeness(found, syncmers.fingerprint_bytes(edited.encode())) < 1
+    assert syncmers.likeness(found, syncmers.fingerprint_bytes((text + text).encode())) < 0.51
+
+
 def test_archives_round_trip_plain_and_compressed(spark):
     pages = [(1, "http://a", "<p>one</p>\r\n\r\n"), (2, "http://b\n", "<p>one</p>\r\n\r\n"), (3, None, None), (4, "http://d", ""), (None, "http://e", "é" * 3000)]
     frame = prepare(spark).createDataFrame(pages, "page_id long, url string, html string")
