@@ -2,7 +2,8 @@
 
 Words are compared by the subsequences of three letters they share, gaps
 allowed and discounted, so ``st-u-pid`` and ``stuxpid`` stay close to
-``stupid``. The kernel is approximated by the Nyström method: a word is
+``stupid``. Letters that stand alone in a row, as in ``s t u p i d``, are
+read as one word. The kernel is approximated by the Nyström method: a word is
 described by its kernel values with a few landmark words. A sentence is as
 toxic as its worst word and a document as its worst sentence.
 
@@ -33,6 +34,7 @@ TRAINING_WORDS = 20_000
 LANDMARKS = 192
 TOXIC = 0.3  # score from which a document counts as toxic
 BLAME = 10.0  # log odds against chance from which a word is blamed for its documents' labels
+RATIO = 10.0  # how much likelier a blamed word is in toxic texts than in clean ones
 
 
 def _letters(word: str) -> list[int]:
@@ -104,20 +106,34 @@ def word_margins(words: list[str], weights: np.ndarray, bias: float) -> np.ndarr
 def _blamed(words: DataFrame) -> dict[str, int]:
     """Words that the toxic label can be laid on, with the number of texts that speak for it.
 
-    Labels belong to whole documents. A word that no clean document uses is
-    blamed if its toxic documents are too many for chance, or, where no word
-    has that many, if none has more. Near copies, told by their smallest word
+    Labels belong to whole documents, and some are wrong or given to a quote.
+    A word is blamed if it is much likelier in toxic texts than in clean ones
+    and its toxic texts are too many for chance, or, where no word has that
+    many, if none speaks louder. Near copies, told by their smallest word
     hash, count as one text.
     """
     sketches = words.groupBy("text_key").agg(F.min(F.xxhash64("word")).alias("sketch"))
-    known = words.join(sketches, "text_key")
+    known = words.join(sketches, "text_key").select("word", "toxic", "sketch").distinct()
     sizes = known.groupBy("toxic").agg(F.count_distinct("sketch").alias("n")).collect()
     n = {r["toxic"]: r["n"] for r in sizes}
-    chance = n.get(1, 0) / max(1, n.get(1, 0) + n.get(0, 0))
-    counts = known.groupBy("word").agg(F.count_distinct("sketch").alias("n"), F.min("toxic").alias("toxic"))
-    top = counts.where("toxic = 1").orderBy(F.desc("n"), "word").limit(TRAINING_WORDS).collect()
-    least = min(BLAME / -np.log(min(max(chance, 1e-6), 0.999)), top[0]["n"]) if top else 0
-    return {r["word"]: r["n"] for r in top if r["n"] >= least}
+    toxic, clean = n.get(1, 0), n.get(0, 0)
+    chance = min(max(toxic / max(1, toxic + clean), 1e-6), 0.999)
+    counts = known.groupBy("word").agg(F.sum("toxic").alias("n"), F.sum(1 - F.col("toxic")).alias("other")).where("n > 0")
+    ratio = (F.col("n") + 0.5) / (toxic + 1) / ((F.col("other") + 0.5) / (clean + 1))
+    both = F.col("n") + F.col("other")
+    # Log likelihood of the word's own share of toxic texts against that of all words.
+    odds = F.col("n") * F.log(F.col("n") / (both * chance)) + F.when(
+        F.col("other") > 0, F.col("other") * F.log(F.col("other") / (both * (1 - chance)))
+    ).otherwise(0.0)
+    likelier = counts.withColumn("odds", odds).where((F.col("other") == 0) | (ratio >= RATIO))
+    top = likelier.orderBy(F.desc("odds"), "word").limit(TRAINING_WORDS).collect()
+    least = min(BLAME, top[0]["odds"]) if top else 0
+    return {r["word"]: r["n"] for r in top if r["odds"] >= least}
+
+
+def close_letters(text: Column) -> Column:
+    """The text without the spaces between letters that stand alone."""
+    return F.regexp_replace(text, r"\s(?=\p{L}(?!\S))(?<=(?<!\S)\p{L}\s)", "")
 
 
 def fit_plane(rows: np.ndarray, labels: np.ndarray, costs: np.ndarray, ridge: float) -> np.ndarray:
@@ -170,11 +186,11 @@ def train_toxicity(
     texts = texts.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
     texts = texts.withColumn("text_key", text_key(F.col("text")))
     texts = materialise(texts, "labelled-texts")
-    spoken = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}]*\s[^\p{L}\p{M}]*")))
+    spoken = F.explode(F.array_distinct(F.split(F.lower(close_letters(F.col("text"))), r"[^\p{L}\p{M}]*\s[^\p{L}\p{M}]*")))
     words = materialise(texts.select("text_key", "toxic", spoken.alias("word")).where("length(word) > 2").distinct(), "labelled-words")
 
     bad = _blamed(words)
-    clean = words.where("toxic = 0").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    clean = words.where("toxic = 0").where(~F.col("word").isin(list(bad))).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     frequent = clean.orderBy(F.desc("n"), "word").limit(TRAINING_WORDS // 2)
     others = clean.orderBy(F.xxhash64("word")).limit(TRAINING_WORDS // 2)
     good = {r["word"]: r["n"] for r in frequent.union(others).collect()}
@@ -224,7 +240,7 @@ def worst_margin(model: ToxicityModel, text: Column) -> Column:
         margins = np.concatenate([np.zeros(0), *(word_margins(p, known.weights, known.bias) for p in parts)])
         return pa.array(np.maximum.reduceat(margins[codes], firsts[:-1]) if len(texts) else np.zeros(0))
 
-    return margin(text)
+    return margin(close_letters(text))
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:

@@ -274,6 +274,17 @@ def test_altered_insults_are_found(spark, docs, empty):
     assert docs.where(toxicity.toxicity_score(one_label, F.col("text")) >= toxicity.TOXIC).count() == 0
 
 
+def test_insults_are_learned_despite_wrong_labels_and_found_letter_by_letter(spark):
+    # Invented words stand for insults; each also stands in a text that is wrongly labelled clean.
+    insults = ["grublok", "snerfty", "blorvax"]
+    rows = [(prose(40, 900 + i) + (f" {insults[i % 3]} " if i % 4 == 0 else " ") + prose(9, i), int(i % 4 == 0 and i > 8)) for i in range(400)]
+    model = toxicity.train_toxicity(prepare(spark).createDataFrame(rows, "text string, toxic int"))
+    tests = ["you grublok", "a snerfty thing", "so blorvax", "you g r u b l o k !", prose(60, 5000), prose(200, 5001)]
+    frame = spark.createDataFrame(list(enumerate(tests)), "id int, text string")
+    scores = {r.id: r.s for r in frame.select("id", toxicity.toxicity_score(model, F.col("text")).alias("s")).collect()}
+    assert [scores[i] >= toxicity.TOXIC for i in range(6)] == [True] * 4 + [False] * 2
+
+
 def test_fingerprints_follow_shared_text():
     def near(a, b):
         return syncmers.likeness(*[syncmers.fingerprint_bytes(t.encode()) for t in (a, b)])
