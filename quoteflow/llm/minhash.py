@@ -6,10 +6,11 @@ coordinate, orders the ring; a coordinate of the signature is the smallest
 value over the text's shingles. So two permutations make all coordinates.
 
 Coordinates are cut into bands, and texts that agree in a whole band are
-candidates. Candidates become links only if their full shingle sets are
-similar enough. A band's bucket may hold thousands of near copies, so its
-members are first compared with one of them at a time; what is connected by
-then needs no further comparison, and only the rest is compared pair by pair.
+candidates. Each band's bucket is named after its member with most candidates,
+its hub. Members of all buckets of one hub are compared with each other on
+their full shingle sets, in blocks of bounded size. A dense group of near
+copies has few hubs, so its sets travel few times, and a block returns no more
+links than it takes to connect what is alike in it.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from quoteflow.session import materialise
 
 # Two texts of similarity 0.8 agree in no band with a chance of (1 - 0.8**5)**40, one in eight million.
 BANDS, ROWS = 40, 5
-HUB_ROUNDS = 4
+PART_TEXTS, PART_SHINGLES = 512, 1 << 17  # a block holds two parts
+COLUMNS = 1 << 13
 LETTERS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -136,52 +138,79 @@ def _text_sets(size: int):
     return run
 
 
-def _similar(percent: int):
-    """Pairs of sets whose intersection is at least ``percent`` of their union."""
+def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets, as few as connect all that their links connect."""
+    sizes = np.array([len(s) for s in sets])
+    _, at, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts > 1
+    keep = shared[at]
+    column, row = (np.cumsum(shared) - 1)[at[keep]], np.repeat(np.arange(len(sets)), sizes)[keep]
+    common = np.zeros((len(sets), len(sets)))
+    for first in range(0, int(shared.sum()), COLUMNS):
+        some = (column >= first) & (column < first + COLUMNS)
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[row[some], column[some] - first] = 1
+        common += holds @ holds.T
+    alike = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    links, left = [], np.ones(len(sets), bool)
+    for start in range(len(sets)):
+        ahead = [start] if left[start] else []
+        left[start] = False
+        while ahead:
+            one = ahead.pop()
+            new = np.flatnonzero(alike[one] & left).tolist()
+            left[new] = False
+            links += [(one, other) for other in new]
+            ahead += new
+    return links
+
+
+def _compare_blocks(percent: int):
+    """Links within each block; the rows of a block follow each other."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
         for batch in batches:
-            linked = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                p, q = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate([p, q])
-                both.sort(kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * shared >= percent * (len(both) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(
-                pa.array(linked, pa.bool_())
-            )
+            rows = pa.Table.from_batches([batch])
+            if held is not None:
+                rows = pa.concat_tables([held, rows])
+            names = rows.column("block").to_numpy()
+            ends = np.flatnonzero(names[1:] != names[:-1]) + 1
+            if len(ends):
+                yield links(rows.slice(0, ends[-1]), [0, *ends.tolist()])
+                rows = rows.slice(ends[-1])
+            held = rows
+        if held is not None:
+            yield links(held, [0, held.num_rows])
+
+    def links(rows: pa.Table, cuts: list[int]) -> pa.RecordBatch:
+        nodes = rows.column("node").to_numpy()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows.column("shingles")]
+        found = [
+            (nodes[first + a], nodes[first + b])
+            for first, last in zip(cuts[:-1], cuts[1:])
+            for a, b in spanning_links(sets[first:last], percent)
+        ]
+        return pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     return run
 
 
-class _Links:
-    """The links found so far and the comparison of further candidates."""
+def _compared_together(buckets: DataFrame) -> DataFrame:
+    """Columns ``node`` and ``block``: any two nodes that share a bucket share a block.
 
-    def __init__(self, sets: DataFrame, percent: int) -> None:
-        self.sets, self.percent = sets, percent
-        self.found: DataFrame | None = None
-
-    def compare(self, pairs: DataFrame) -> bool:
-        """Keep the similar ones of ``pairs`` (``a``, ``b``); false if there are none."""
-        left = self.sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-        right = self.sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-        checked = pairs.join(left, "a").join(right, "b").mapInArrow(_similar(self.percent), "a long, b long")
-        new = materialise(checked, "similar-pairs")
-        self.found = new if self.found is None else self.found.union(new)
-        return not new.isEmpty()
-
-
-def _open_buckets(buckets: DataFrame) -> DataFrame:
-    """Members of the buckets that still hold more than one group of connected texts."""
-    several = buckets.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p != q")
-    return materialise(buckets.join(several.select("key"), "key", "left_semi"), "minhash-buckets")
-
-
-def _regroup(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """The buckets that are still open once the links are followed."""
-    labels = connected_components(links)
-    return _open_buckets(buckets.join(labels, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component"))
+    Nodes of one hub are dealt to parts of bounded size, and each two parts are a block.
+    """
+    sizes = buckets.groupBy("key").agg(F.count("*").alias("members"))
+    degrees = buckets.join(sizes, "key").groupBy("node").agg(F.sum("members").alias("degree"))
+    hubs = buckets.join(degrees, "node").groupBy("key").agg(F.max_by("node", "degree").alias("hub"))
+    placed = materialise(buckets.join(hubs, "key").select("hub", "node", "n").distinct(), "minhash-hubs")
+    parts = placed.groupBy("hub").agg(
+        F.ceil(F.greatest(F.count("*") / PART_TEXTS, F.sum("n") / PART_SHINGLES)).cast("int").alias("parts")
+    )
+    dealt = placed.join(parts, "hub").withColumn("own", F.pmod(F.xxhash64("node"), "parts"))
+    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return paired.select("node", F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
 
 
 def similar_groups(
@@ -218,39 +247,18 @@ def similar_groups(
         F.min("id").alias("first_id"), F.min(place).alias("place"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")
     )
     nodes = materialise(nodes.withColumn("node", F.monotonically_increasing_id()), "minhash-nodes")
-    buckets = _open_buckets(nodes.select("node", F.col("node").alias("part"), "n", F.explode("bands").alias("key")))
+    members = nodes.select("node", "n", F.explode("bands").alias("key"))
+    several = members.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    buckets = materialise(members.join(several, "key", "left_semi"), "minhash-buckets")
 
     # Only texts with candidates need their sets again: one text for each set.
     wanted = nodes.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "place")
     chosen = texts.withColumn("place", place).join(wanted, "place").dropDuplicates(["place"]).select("node", "text")
-    links = _Links(materialise(chosen.mapInArrow(_text_sets(size), "node long, shingles binary"), "shingle-sets"), percent)
-
-    def alike(a: str, b: str):
-        return F.least(a, b) * 100 >= F.greatest(a, b) * percent
-
-    for turn in range(HUB_ROUNDS):
-        if buckets.isEmpty():
-            break
-        order = F.xxhash64("node", F.lit(turn))
-        hubs = buckets.groupBy("key").agg(F.min_by(F.struct("node", "part", "n"), order).alias("hub"))
-        pairs = (
-            buckets.join(hubs, "key")
-            .where((F.col("part") != F.col("hub.part")) & alike("n", "hub.n"))
-            .select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
-            .distinct()
-        )
-        if links.compare(pairs):
-            buckets = _regroup(buckets, links.found)
-    other = buckets.select("key", F.col("node").alias("b"), F.col("part").alias("other"), F.col("n").alias("m"))
-    rest = (
-        buckets.join(other, "key")
-        .where((F.col("node") < F.col("b")) & (F.col("part") != F.col("other")) & alike("n", "m"))
-        .select(F.col("node").alias("a"), "b")
-        .distinct()
-    )
-    links.compare(rest)
+    sets = materialise(chosen.mapInArrow(_text_sets(size), "node long, shingles binary"), "shingle-sets")
+    blocks_of_sets = _compared_together(buckets).join(sets, "node").repartition("block").sortWithinPartitions("block")
+    links = materialise(blocks_of_sets.mapInArrow(_compare_blocks(percent), "a long, b long"), "similar-pairs")
 
-    labels = connected_components(links.found).withColumnRenamed("component", "label")
+    labels = connected_components(links).withColumnRenamed("component", "label")
     grouped = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("label", "node"))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     placed = grouped.join(smallest, "component").select("digest", "component", "component_id")

@@ -62,9 +62,9 @@ def all_pairs(rows) -> list[tuple]:
     return [(r[0], len(s), i) for r, s, i in zip(rows, sets, ids)]
 
 
-@pytest.mark.parametrize("hub_rounds", [0, minhash.HUB_ROUNDS])
-def test_groups_equal_all_pairs(spark, monkeypatch, hub_rounds):
-    monkeypatch.setattr(minhash, "HUB_ROUNDS", hub_rounds)
+@pytest.mark.parametrize("part_texts", [9, minhash.PART_TEXTS])
+def test_groups_equal_all_pairs(spark, monkeypatch, part_texts):
+    monkeypatch.setattr(minhash, "PART_TEXTS", part_texts)
     prepare(spark)
     docs = spark.createDataFrame([(*r, "x") for r in ROWS], "doc_id long, text string, node string").repartition(3)
     out = [(r.doc_id, r.n_shingles, r.component_id) for r in minhash.similar_groups(docs).collect()]
