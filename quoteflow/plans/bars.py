@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteflow.operators import indicators as I
 from quoteflow.session import apply_conf, scratch_path
-from quoteflow.sources.bars import BAR_COLUMNS, load_bars, read_klines, write_bars
+from quoteflow.sources.bars import BAR_COLUMNS, load_bars, read_kline_csv, read_klines, write_bars
 
 
 def bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,15 +14,25 @@ def bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_bars(read_klines(spark, f"{data_dir}/kline_bars.parquet"))
 
 
-def load_kline_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load and store the bars table (by symbol and interval) and return it."""
+def store_bars(spark: SparkSession, loaded: DataFrame) -> DataFrame:
+    """Store a bars table by symbol and interval and return what was written."""
     path = scratch_path(spark, "bars")
-    loaded = bars(spark, data_dir)
     write_bars(loaded, path)
     # With the schema given, an interval such as "1d" isn't read back as a number.
     return spark.read.schema(loaded.schema).parquet(path).select(*BAR_COLUMNS)
 
 
+def load_kline_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and store the bars table (by symbol and interval) and return it."""
+    return store_bars(spark, bars(spark, data_dir))
+
+
+def load_kline_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Load and store the bars of a folder of candle exports, one CSV file per symbol and interval."""
+    apply_conf(spark)
+    return store_bars(spark, load_bars(read_kline_csv(spark, folder)))
+
+
 def bar_ema(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.ema(bars(spark, data_dir))
 

@@ -15,12 +15,13 @@ from quoteflow.operators.book import BOOK_COLUMNS
 from quoteflow.operators.normalise import STAT_COLUMNS, Normalisation, book_table, normalisation_totals
 from quoteflow.operators.sequence import derived_gap_markers as _derived_gap_markers
 from quoteflow.operators.trades import TRADE_COLUMNS
-from quoteflow.session import apply_conf, scratch_path
+from quoteflow.session import apply_conf, materialise, scratch_path
 from quoteflow.sources.feed import (
     decoded_events_view,
     file_name_parts,
     quarantine,
     read_feed_lines,
+    read_raw_logs,
 )
 from quoteflow.sources.feed import parse_file_names as _parse_file_names
 from quoteflow.sources.warehouse import write_partitioned, write_table
@@ -57,6 +58,14 @@ def normalise_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(tables["lob_snapshots"]).select(*BOOK_COLUMNS)
 
 
+def load_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a recorder's folder, normalise and store what it holds, and return its lines."""
+    apply_conf(spark)
+    lines = materialise(read_raw_logs(spark, folder), "raw-lines")
+    store_normalised(Normalisation(lines), scratch_path(spark, "warehouse"))
+    return lines
+
+
 def parse_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parse_file_names(feed_lines(spark, data_dir))
 

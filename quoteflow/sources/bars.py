@@ -15,6 +15,11 @@ KLINE_SCHEMA = (
     "high string, low string, close string, volume string, trade_count bigint"
 )
 
+CSV_SCHEMA = (
+    "open_time bigint, open string, high string, low string, close string, volume string, "
+    "close_time bigint, trade_count bigint"
+)
+
 BAR_COLUMNS = ["timestamp_us", "open", "high", "low", "close", "volume", "symbol", "interval"]
 
 
@@ -23,9 +28,22 @@ def read_klines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(KLINE_SCHEMA).parquet(path)
 
 
-def read_kline_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read exported candle rows from CSV text with the same declared schema."""
-    return spark.read.schema(KLINE_SCHEMA).option("header", "true").csv(path)
+def read_kline_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Read candle exports named ``SYMBOL_INTERVAL.csv``, in subfolders too, as rows of ``KLINE_SCHEMA``.
+
+    Symbol and interval come from the file name; the interval, after the last
+    ``_``, stays text. Columns are taken in the order of ``CSV_SCHEMA``.
+    """
+    files = spark.read.schema(CSV_SCHEMA).option("header", "true").option("recursiveFileLookup", "true")
+    rows = files.option("pathGlobFilter", "*_*.csv").csv(folder)
+    part = [F.regexp_extract(F.col("_metadata.file_name"), r"^(.+)_([^_]*)\.csv$", n) for n in (1, 2)]
+    return rows.select(
+        part[0].alias("symbol"),
+        part[1].alias("interval"),
+        F.col("open_time").alias("open_time_ms"),
+        F.col("close_time").alias("close_time_ms"),
+        *("open", "high", "low", "close", "volume", "trade_count"),
+    )
 
 
 def load_bars(klines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ with case-sensitive paths (the feed has keys that differ only by case,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,32 +37,41 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(path)
 
 
-def read_raw_logs(spark: SparkSession, raw_dir: str, symbol: str | None = None) -> DataFrame:
-    """Read ``{SYMBOL}_*.ndjson`` files under ``raw_dir`` as (file_name, line_no, line).
+def read_raw_logs(spark: SparkSession, folder: str, symbol: str | None = None) -> DataFrame:
+    """Read a recorder's folder, or an hourly archive, as (file_name, line_no, line).
 
-    Line numbers are 1-based within each file and follow byte order, taken
-    from each split's block start and the row order inside the split. No
-    matching files gives an empty result.
+    Takes all files named ``SYMBOL_*.ndjson``, in subfolders too, and the
+    records that ``streaming.archive`` has filed there, which bring their own
+    positions. Lines end at line feeds and are numbered from 1 within their
+    file; blank ones count but are left out. A folder without such files
+    gives no rows.
+
+    A large file is read by many tasks. Each numbers the lines of its own part,
+    and a small table of the parts' line counts tells where a part starts.
     """
-    pattern = f"{symbol.upper()}_*.ndjson" if symbol else "*.ndjson"
-    try:
-        raw = (
-            spark.read.option("pathGlobFilter", pattern)
-            .option("recursiveFileLookup", "true")
-            .text(raw_dir)
-        )
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], LINE_SCHEMA)
-        raise
-    raw = raw.select(
+    files = spark.read.option("recursiveFileLookup", "true")
+    lines = files.option("pathGlobFilter", f"{symbol.upper() if symbol else '*'}_*.ndjson").option("lineSep", "\n").text(folder)
+    placed = lines.select(
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_in_split"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"),
         F.col("value").alias("line"),
     )
-    w = F.Window.partitionBy("file_name").orderBy("block_start", "row_in_split")
-    return raw.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+    parts = placed.groupBy("path", "start").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("path", "start", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("skipped"))
+    numbered = placed.join(parts, ["path", "start"]).select(
+        "file_name", (F.col("skipped") + F.col("at") - F.col("first") + 1).alias("line_no"), "line"
+    )
+    archived = files.option("pathGlobFilter", "*.json").schema(LINE_SCHEMA).json(folder)
+    if symbol:
+        archived = archived.where(F.col("file_name").startswith(f"{symbol.upper()}_"))
+    return numbered.union(archived).where(~is_blank(F.col("line")))
+
+
+def is_blank(line: Column) -> Column:
+    return line.rlike(r"^\s*$")
 
 
 def file_name_parts(file_name: Column) -> dict[str, Column]:
@@ -139,11 +148,21 @@ def _string_of(key: str) -> Column:
     return F.when(_kind(key) == "STRING", _get(key, "string"))
 
 
+def _as_number(text: Column) -> Column:
+    """The text as a double if it ends like a number; a cast alone also takes ``1.5d`` and ``NaN``."""
+    return F.when(F.substring(F.rtrim(text), -1, 1).between(".", "9"), text.try_cast("double"))
+
+
+def _in_us(ms: Column) -> Column:
+    """Milliseconds as microseconds, null where those don't fit."""
+    return F.try_multiply(ms, F.lit(1000).cast("bigint"))
+
+
 def _number_of(key: str) -> Column:
     """The key as a double when it is a number or a numeric string, else null."""
     kind = _kind(key)
     numeric = (kind == "STRING") | kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE", "FLOAT")
-    return F.when(numeric, _get(key, "string").try_cast("double"))
+    return F.when(numeric, _as_number(_get(key, "string")))
 
 
 def _levels_of(key: str) -> tuple[Column, Column, Column]:
@@ -154,9 +173,9 @@ def _levels_of(key: str) -> tuple[Column, Column, Column]:
     array<struct<p double, q double>>, null unless ``ok``.
     """
     raw = f"try_variant_get({_var_name(key)}, '$', 'array<array<string>>')"
-    parsed = F.expr(
-        f"transform({raw}, l -> named_struct("
-        "'p', try_cast(get(l, 0) as double), 'q', try_cast(get(l, 1) as double), 'n', size(l)))"
+    parsed = F.transform(
+        F.expr(raw),
+        lambda x: F.struct(_as_number(F.get(x, 0)).alias("p"), _as_number(F.get(x, 1)).alias("q"), F.size(x).alias("n")),
     )
     bad = F.exists(parsed, lambda s: s.isNull() | (s["n"] != 2) | s["p"].isNull() | s["q"].isNull())
     # Text only: a JSON number has lost the decimals that the exchange sent.
@@ -200,11 +219,11 @@ def decode_events(lines: DataFrame) -> DataFrame:
     integer ``U`` and ``u``, well-formed ``b``/``a`` when present and
     integer ``E`` and ``timestamp_local_us`` (absent reads as 0); a trade
     numeric ``E``, ``T``, ``t``, ``p``, ``q`` and ``timestamp_local_us``
-    (absent reads as 0). Parsed levels and trade numbers ride along for the
+    (absent reads as 0). Times must fit into microseconds. Parsed levels and trade numbers ride along for the
     book and trade jobs.
     """
     parts = file_name_parts(F.col("file_name"))
-    base = lines.where(~F.col("line").rlike(r"^\s*$")).select(
+    base = lines.where(~is_blank(F.col("line"))).select(
         "file_name",
         "line_no",
         "line",
@@ -258,9 +277,12 @@ def decode_events(lines: DataFrame) -> DataFrame:
     snapshot_ok = snap_id.isNotNull() & bids_ok & asks_ok
     depth_ok = (
         first_id.isNotNull() & last_id.isNotNull()
-        & (~b_present | b_ok) & (~a_present | a_ok) & e_ok & local_ok
+        & (~b_present | b_ok) & (~a_present | a_ok) & e_ok & local_ok & _in_us(e_val).isNotNull()
+    )
+    trade_ok = (
+        sent_ok & t_ok & tid_ok & p_ok & q_ok & heard_ok
+        & _in_us(sent_val).isNotNull() & _in_us(t_val).isNotNull()
     )
-    trade_ok = sent_ok & t_ok & tid_ok & p_ok & q_ok & heard_ok
 
     n_bids = F.coalesce(F.array_size(_get("b", "array<variant>")), F.array_size(_get("bids", "array<variant>")))
     n_asks = F.coalesce(F.array_size(_get("a", "array<variant>")), F.array_size(_get("asks", "array<variant>")))
@@ -292,15 +314,17 @@ def decode_events(lines: DataFrame) -> DataFrame:
         .alias("valid"),
         F.when(kind == "snapshot", bids).when(kind == "depth", F.coalesce(b_levels, F.array().cast(LEVELS))).alias("bid_levels"),
         F.when(kind == "snapshot", asks).when(kind == "depth", F.coalesce(a_levels, F.array().cast(LEVELS))).alias("ask_levels"),
-        F.when(kind == "depth", e_val * 1000).when(kind == "trade", sent_val * 1000).alias("exchange_us"),
-        F.when(kind == "trade", t_val * 1000).alias("trade_us"),
+        F.when(kind == "depth", _in_us(e_val)).when(kind == "trade", _in_us(sent_val)).alias("exchange_us"),
+        F.when(kind == "trade", _in_us(t_val)).alias("trade_us"),
         F.when(kind == "trade", tid_val).alias("trade_number"),
         F.when(kind == "trade", heard_val).otherwise(local_val).alias("local_us_or_zero"),
         F.when(kind == "trade", p_val).alias("trade_price"),
         F.when(kind == "trade", q_val).alias("trade_qty"),
         F.when(kind == "trade", F.coalesce(_get("m", "boolean"), F.lit(False))).alias("trade_sold"),
     )
-    return decoded
+    # Filters on the result don't pass this step. They would take the decoding
+    # with them to the scan, to be done there a second time and on fewer cores.
+    return decoded.select(F.inline(F.array(F.struct("*"))))
 
 
 DECODED_COLUMNS = [

@@ -31,46 +31,42 @@ def _pad(xs, n=5):
 def _book(spark, rows):
     import datetime
 
-    d = datetime.date(2023, 11, 14)
+    d = datetime.date(2030, 1, 1)
     return spark.createDataFrame(
-        [(t, t, "TESTUSDQ", i, _pad(bp), _pad(bq), _pad(ap), _pad(aq), True, d) for t, i, bp, bq, ap, aq in rows],
+        [(t, t, "KELPEURQ", i, _pad(bp), _pad(bq), _pad(ap), _pad(aq), True, d) for t, i, bp, bq, ap, aq in rows],
         SCHEMA,
     )
 
 
-ROW0 = (1700000000000000, 100, [50000, 49999], [2, 3], [50001, 50002], [1, 4])
-ROW1 = (1700000000100000, 103, [50010, 50009], [2, 3], [50011, 50012], [1, 4])
+# Made-up books: the bid side is deeper, then the best ask moves up and a side runs dry.
+DEEP_BID = (1893502800000000, 41, [20.0, 19.5, 19.0], [6, 2, 1], [20.4, 20.5], [2, 1])
+ASK_UP = (1893502800250000, 42, [20.0, 19.5, 19.0], [6, 2, 1], [20.8, 21.0], [2, 3])
+SAME_AGAIN = (1893502800500000, 43, [20.0], [6], [20.8], [2])
+NO_ASK = (1893502800750000, 44, [20.0], [6], [], [])
 
 
 def test_quote_formulas(spark):
-    r = _book(spark, [ROW0]).select(
+    r = _book(spark, [DEEP_BID]).select(
         Q.mid_price().alias("mid"), Q.microprice().alias("mp"), Q.spread_bps().alias("sp"),
-        Q.book_imbalance(1).alias("i1"), Q.book_imbalance(2).alias("i2"), Q.book_imbalance(5).alias("i5"),
+        *[Q.book_imbalance(n).alias(f"i{n}") for n in (1, 2, 3, 10)],
     ).first()
-    assert r.mid == 50000.5
-    assert r.mp == pytest.approx(150002 / 3)
-    assert r.sp == pytest.approx(10000 / 50000.5)
-    assert r.i1 == pytest.approx(1 / 3)
-    assert r.i2 == pytest.approx(0.0)
-    assert r.i5 == pytest.approx(0.0)
+    assert r.mid == pytest.approx(20.2)
+    # Six wait to buy and two to sell, so the price leans three quarters of the way to the ask.
+    assert r.mp == pytest.approx(20.3)
+    assert r.sp == pytest.approx(0.4 / 20.2 * 10_000)
+    assert (r.i1, r.i2) == (pytest.approx(4 / 8), pytest.approx(5 / 11))
+    assert r.i3 == r.i10 == pytest.approx(6 / 12)
 
 
-def test_microprice_leans_to_the_thin_side(spark):
-    r = _book(spark, [(1, 1, [100], [10], [101], [1])]).select(Q.microprice().alias("mp"), Q.mid_price().alias("mid")).first()
-    assert r.mp > r.mid
-
-
-def test_empty_side_gives_null_not_nan(spark):
-    r = _book(spark, [(1, 1, [], [], [101], [1])]).select(
-        Q.mid_price().alias("mid"), Q.book_imbalance(1).alias("i1")
+def test_an_empty_side_has_no_price(spark):
+    r = _book(spark, [NO_ASK]).select(
+        Q.mid_price().alias("mid"), Q.microprice().alias("mp"), Q.spread_bps().alias("sp"), Q.book_imbalance(3).alias("i3")
     ).first()
-    assert r.mid is None
-    assert r.i1 == -1.0
+    assert (r.mid, r.mp, r.sp, r.i3) == (None, None, None, 1.0)
 
 
-def test_label_one_row_ahead(spark):
-    book = _book(spark, [ROW0, ROW1])
-    seq = FE.sessionise(FE.book_scalars(book))
+def test_label_of_the_next_row(spark):
+    seq = FE.sessionise(FE.book_scalars(_book(spark, [DEEP_BID, ASK_UP, SAME_AGAIN, NO_ASK])))
 
     def one_ahead(frame, w):
         return frame.withColumn("lab", FE.direction_label(FE.forward_return(1, w)))
@@ -78,7 +74,8 @@ def test_label_one_row_ahead(spark):
     from quoteflow.operators.ordering import chunked_frames
 
     got = chunked_frames(seq, ("symbol", "session_id"), "session_pos", one_ahead, 0, 1).orderBy("last_update_id").collect()
-    assert [r.lab for r in got] == [1, None]
+    # Up, a tie, nothing to compare with, the end.
+    assert [r.lab for r in got] == [1, None, None, None]
 
 
 def _pandas_features(book_pdf: pd.DataFrame) -> pd.DataFrame:
@@ -153,8 +150,8 @@ def test_signal_decay_correlations_are_bounded(spark):
 
 
 def test_label_null_counts(spark):
-    book = _book(spark, [ROW0, ROW1])
+    book = _book(spark, [DEEP_BID, ASK_UP, NO_ASK])
     fm = FE.feature_matrix(book)
     r = FE.label_null_counts(fm).first()
-    assert (r.rows, r.null_label_5rows, r.null_label_10rows, r.null_label_50rows) == (2, 2, 2, 2)
+    assert (r.rows, r.null_label_5rows, r.null_label_10rows, r.null_label_50rows) == (3, 3, 3, 3)
     assert fm.where(F.col("session_id") != 0).count() == 0

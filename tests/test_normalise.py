@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quoteflow.operators.audit import PROBE_SCHEMA, reconstruction_check, reconstruction_check_levels
 from quoteflow.operators.instant import book_at_time
 from quoteflow.operators.normalise import STAT_COLUMNS, Normalisation, normalisation_totals
-from quoteflow.sources.feed import LINE_SCHEMA, read_feed_lines
+from quoteflow.sources.feed import LINE_SCHEMA, decode_events, read_feed_lines
 from quoteflow.streaming.resume import normalise_new_files
 
 from conftest import data_dir
@@ -72,9 +72,10 @@ def test_bridged_rule_matches_model(spark):
     assert run.depth_outcomes.where(F.col("outcome") == "SKIPPED_STALE").count() >= 0
 
 
-# --- hand-built events (a made-up BTC-like symbol for the test) -------------
+# --- hand-built events, all made up for the test -----------------------------
 
-E0 = 1700000000000
+E0 = 1893502800000
+FILE = "KELPEURQ_20300101_13.ndjson"
 
 
 def snap(uid, bids, asks):
@@ -82,22 +83,22 @@ def snap(uid, bids, asks):
             "bids": [[str(p), str(q)] for p, q in bids], "asks": [[str(p), str(q)] for p, q in asks]}
 
 
-def delta(U, u, off, bids=(), asks=()):
-    return {"type": "depth", "e": "depthUpdate", "E": E0 + off, "s": "TESTUSDQ", "U": U, "u": u,
+def delta(first, last, off, bids=(), asks=()):
+    return {"type": "depth", "e": "depthUpdate", "E": E0 + off, "s": "KELPEURQ", "U": first, "u": last,
             "b": [[str(p), str(q)] for p, q in bids], "a": [[str(p), str(q)] for p, q in asks],
             "timestamp_local_us": (E0 + off) * 1000}
 
 
-SNAP = snap(100, [(50000, 1), (49999, 2), (49998, 0.5)], [(50001, 1.5), (50002, 0.8), (50003, 0.3)])
-D1 = delta(101, 103, 100, [(50000, 1.5)], [(50001, 1)])
-D2 = delta(104, 106, 200, [(49997, 3)], [(50004, 0.2)])
-GAP = delta(110, 115, 300, [(49996, 5)])
-STALE = delta(104, 106, 250, asks=[(50005, 0.1)])
-RESYNC = snap(200, [(50100, 2), (50099, 1)], [(50101, 1.8), (50102, 0.6)])
-POST = delta(201, 205, 1000, [(50100, 2.5)], [(50101, 1.2)])
+OPENING = snap(8040, [(3.25, 40), (3.2, 15)], [(3.3, 12), (3.4, 60), (3.45, 7), (3.6, 1)])
+BETTER_BID = delta(8041, 8041, 35, bids=[(3.27, 8)])
+SWEPT_ASK = delta(8042, 8059, 75, bids=[(3.2, 0)], asks=[(3.3, 0), (3.45, 2.5)])
+MISSED = delta(8077, 8078, 140, bids=[(3.0, 1)])
+OLD = delta(8041, 8041, 120, asks=[(3.29, 9)])
+REOPENING = snap(8900, [(2.9, 7)], [(2.95, 3), (3.05, 11)])
+AFTER_REOPENING = delta(8901, 8901, 610, asks=[(2.95, 0), (2.98, 4)])
 
 
-def run_events(spark, events, file_name="TESTUSDQ_20231114_22.ndjson"):
+def run_events(spark, events, file_name=FILE):
     rows = [(file_name, i + 1, e if isinstance(e, str) else json.dumps(e)) for i, e in enumerate(events)]
     return Normalisation(_lines(spark, rows))
 
@@ -106,71 +107,74 @@ def outcomes(run):
     return [r.outcome for r in run.depth_outcomes.orderBy("line_no").collect()]
 
 
-def test_delta_before_snapshot_is_not_synced(spark):
-    assert outcomes(run_events(spark, [D1])) == ["NOT_SYNCED"]
+def book_of(row):
+    """Price to quantity of both sides, without the padding."""
+    sides = zip((row.bid_prices, row.ask_prices), (row.bid_quantities, row.ask_quantities))
+    return [{p: q for p, q in zip(*side) if not math.isnan(p)} for side in sides]
 
 
-def test_snapshot_then_deltas(spark):
-    run = run_events(spark, [SNAP, D1, D2])
-    assert outcomes(run) == ["OK", "OK"]
-    book = run.book.orderBy("line_no").collect()
-    assert book[0].last_update_id == 103
-    assert book[0].bid_prices[0] == 50000 and book[0].bid_quantities[0] == 1.5
-    assert book[0].ask_prices[0] == 50001 and book[0].ask_quantities[0] == 1
-    assert book[1].last_update_id == 106
-
-
-def test_zero_quantity_deletes_level(spark):
-    run = run_events(spark, [SNAP, delta(101, 101, 50, [(50000, 0)])])
-    assert run.book.first().bid_prices[0] == 49999
+def test_updates_wait_for_a_snapshot(spark):
+    assert outcomes(run_events(spark, [BETTER_BID, SWEPT_ASK])) == ["NOT_SYNCED", "NOT_SYNCED"]
 
 
-def test_gap_then_stale_and_resync(spark):
-    assert outcomes(run_events(spark, [SNAP, D1, D2, GAP])) == ["OK", "OK", "GAP"]
-    assert outcomes(run_events(spark, [SNAP, D1, D2, STALE])) == ["OK", "OK", "OUT_OF_ORDER"]
-    after = delta(116, 120, 400)
-    assert outcomes(run_events(spark, [SNAP, D1, GAP, after])) == ["OK", "GAP", "NOT_SYNCED"]
-    run = run_events(spark, [SNAP, D1, GAP, RESYNC, POST])
-    assert outcomes(run) == ["OK", "GAP", "OK"]
+def test_updates_change_and_delete_levels(spark):
+    run = run_events(spark, [OPENING, BETTER_BID, SWEPT_ASK])
+    assert outcomes(run) == ["OK", "OK"]
+    first, second = run.book.orderBy("line_no").collect()
+    assert (first.last_update_id, second.last_update_id) == (8041, 8059)
+    assert book_of(first) == [{3.27: 8, 3.25: 40, 3.2: 15}, {3.3: 12, 3.4: 60, 3.45: 7, 3.6: 1}]
+    assert book_of(second) == [{3.27: 8, 3.25: 40}, {3.4: 60, 3.45: 2.5, 3.6: 1}]
+    assert second.bid_prices[:2] == [3.27, 3.25] and second.ask_prices[:3] == [3.4, 3.45, 3.6]
+
+
+def test_a_break_in_the_ids_lasts_until_the_next_snapshot(spark):
+    assert outcomes(run_events(spark, [OPENING, BETTER_BID, SWEPT_ASK, OLD])) == ["OK", "OK", "OUT_OF_ORDER"]
+    follower = delta(8079, 8080, 150)
+    run = run_events(spark, [OPENING, BETTER_BID, MISSED, follower, REOPENING, AFTER_REOPENING])
+    assert outcomes(run) == ["OK", "GAP", "NOT_SYNCED", "OK"]
     last = run.book.orderBy("line_no").collect()[-1]
-    assert last.last_update_id == 205
-    real = [p for p in last.bid_prices + last.ask_prices if not math.isnan(p)]
-    assert sorted(real) == [50099, 50100, 50101, 50102]
+    assert last.last_update_id == 8901
+    assert book_of(last) == [{2.9: 7}, {2.98: 4, 3.05: 11}]
 
 
-def test_padding_with_nan(spark):
-    run = Normalisation(_lines(spark, [("TESTUSDQ_20231114_22.ndjson", 1, json.dumps(SNAP)),
-                                        ("TESTUSDQ_20231114_22.ndjson", 2, json.dumps(D1))]), depth=10)
-    row = run.book.first()
-    assert len(row.bid_prices) == 10 and len(row.ask_quantities) == 10
-    assert all(math.isnan(x) for x in row.bid_prices[3:])
+def test_rows_are_padded_to_the_asked_depth(spark):
+    lines = _lines(spark, [(FILE, 1, json.dumps(OPENING)), (FILE, 2, json.dumps(BETTER_BID))])
+    row = Normalisation(lines, depth=7).book.first()
+    for side, levels in ((row.bid_prices, 3), (row.bid_quantities, 3), (row.ask_prices, 4), (row.ask_quantities, 4)):
+        assert [math.isnan(x) for x in side] == [False] * levels + [True] * (7 - levels)
 
 
 def test_bad_lines_are_counted(spark):
     # Torn, doubled and scalar lines are made up for the test.
-    events = [SNAP, D1, '{"type":"depth","U":1', '{"a":1}{"b":2}', "[]", "null", "   ",
-              {"type": "heartbeat"}, {"type": "depth", "U": 104, "E": E0}]
-    run = run_events(spark, events)
-    st = run.file_statistics.first()
-    assert st.malformed_lines == 4
-    assert st.unknown_type == 1
-    assert st.invalid_events == 1
-    assert st.snapshot_rows == 1
+    torn = json.dumps(SWEPT_ASK)[:60]
+    events = [OPENING, torn, BETTER_BID, json.dumps(OLD) * 2, "7", "[{}]", "\t", {"type": "status"}, {"kind": "depth"},
+              {"type": "depth", "u": 8042, "E": E0}]
+    st = run_events(spark, events).file_statistics.first()
+    assert (st.malformed_lines, st.unknown_type, st.invalid_events, st.snapshot_rows) == (4, 2, 1, 1)
+
+
+def test_values_that_cannot_be_applied_only_spoil_their_event(spark):
+    # Made-up damage: times in nanoseconds, and texts that a plain cast would take for numbers.
+    late = {"E": 10**18}
+    trade = {"type": "trade", "E": E0, "T": E0, "t": 5, "p": "3.3", "q": "2"}
+    bad = [SWEPT_ASK | late, *[delta(8042, 8042, 50, bids=[(3.1, q)]) for q in ("1.5d", "NaN", "2f", "")]]
+    bad += [trade | late, trade | {"T": 10**18}, trade | {"p": "3d"}]
+    good = [trade, trade | {"q": " 2. "}, delta(8042, 8042, 50, bids=[("31e-1", "+.5")])]
+    events = [(FILE, i, json.dumps(e)) for i, e in enumerate(bad + good)]
+    valid = {r.line_no: r.valid for r in decode_events(_lines(spark, events)).collect()}
+    assert [valid[i] for i in range(len(events))] == [False] * len(bad) + [True] * len(good)
+    run = run_events(spark, [OPENING, BETTER_BID, SWEPT_ASK | late])
+    assert outcomes(run) == ["OK", "INVALID"] and run.book.count() == 1
 
 
 def test_state_crosses_files(spark):
-    rows = [
-        ("TESTUSDQ_20231114_00.ndjson", 1, json.dumps(SNAP)),
-        ("TESTUSDQ_20231114_00.ndjson", 2, json.dumps(D1)),
-        ("TESTUSDQ_20231114_01.ndjson", 1, json.dumps(D2)),
-    ]
+    later = FILE.replace("_13", "_14")
+    rows = [(FILE, 1, json.dumps(OPENING)), (FILE, 2, json.dumps(BETTER_BID)), (later, 1, json.dumps(SWEPT_ASK))]
     run = Normalisation(_lines(spark, rows))
-    stats = {r.file_name: r for r in run.file_statistics.collect()}
-    assert stats["TESTUSDQ_20231114_00.ndjson"].snapshot_rows == 1
-    assert stats["TESTUSDQ_20231114_01.ndjson"].snapshot_rows == 1
-    assert stats["TESTUSDQ_20231114_01.ndjson"].gaps == 0
+    stats = {r.file_name: (r.snapshot_rows, r.gaps) for r in run.file_statistics.collect()}
+    assert stats == {FILE: (1, 0), later: (1, 0)}
     totals = normalisation_totals(run.file_statistics).first()
-    assert totals.files == 2 and totals.snapshot_rows == 2
+    assert (totals.files, totals.snapshot_rows) == (2, 2)
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 7])
@@ -192,33 +196,30 @@ def test_trade_numbers_in_any_notation(spark):
 
 
 def test_levels_must_be_text(spark):
-    numbers = {"type": "depth", "U": 104, "u": 104, "b": [[50000, 1.5]], "E": E0}
-    assert outcomes(run_events(spark, [SNAP, D1, numbers])) == ["OK", "INVALID"]
-    empty = {"type": "depth", "U": 104, "u": 104, "b": [], "a": [], "E": E0}
-    assert outcomes(run_events(spark, [SNAP, D1, empty])) == ["OK", "OK"]
+    numbers = {"type": "depth", "U": 8042, "u": 8042, "b": [[3.25, 1.5]], "E": E0}
+    assert outcomes(run_events(spark, [OPENING, BETTER_BID, numbers])) == ["OK", "INVALID"]
+    assert outcomes(run_events(spark, [OPENING, BETTER_BID, numbers | {"b": [], "a": []}])) == ["OK", "OK"]
 
 
 def test_saved_books_stay_with_their_symbols(spark, tmp_path):
     def part(hour, event):
-        return _lines(spark, [(f"{s}_20231114_{hour}.ndjson", i + 1, json.dumps(e)) for s in "ABC" for i, e in enumerate(event)])
+        return _lines(spark, [(f"{s}_20300101_{hour}.ndjson", i + 1, json.dumps(e)) for s in "ABC" for i, e in enumerate(event)])
 
     out, state = str(tmp_path / "out"), str(tmp_path / "state")
-    normalise_new_files(part("00", [SNAP, D1]), out, state)
-    second = normalise_new_files(part("01", [D2]), out, state)
-    assert sorted((r.symbol, r.last_update_id) for r in second.collect()) == [("A", 106), ("B", 106), ("C", 106)]
+    normalise_new_files(part("00", [OPENING, BETTER_BID]), out, state)
+    second = normalise_new_files(part("01", [SWEPT_ASK]), out, state)
+    assert sorted((r.symbol, r.last_update_id) for r in second.collect()) == [("A", 8059), ("B", 8059), ("C", 8059)]
     assert spark.read.parquet(f"{state}/books").count() == 6
 
 
 def test_book_at_an_instant(spark):
-    lines = _lines(spark, [("TESTUSDQ_20231114_22.ndjson", i + 1, json.dumps(e)) for i, e in enumerate([SNAP, D1, D2, GAP])])
-    got = book_at_time(lines, (E0 + 200) * 1000).collect()
-    assert {r.last_update_id for r in got} == {106}
-    bids = sorted((r.level, r.price, r.qty) for r in got if r.side == "bid")
-    asks = sorted((r.level, r.price, r.qty) for r in got if r.side == "ask")
-    assert bids == [(1, 50000, 1.5), (2, 49999, 2), (3, 49998, 0.5), (4, 49997, 3)]
-    assert asks == [(1, 50001, 1), (2, 50002, 0.8), (3, 50003, 0.3), (4, 50004, 0.2)]
-    # After the gap no book is live, and before the first line with a time nothing is known.
-    assert book_at_time(lines, (E0 + 300) * 1000).count() == 0
+    lines = _lines(spark, [(FILE, i + 1, json.dumps(e)) for i, e in enumerate([OPENING, BETTER_BID, SWEPT_ASK, MISSED])])
+    got = book_at_time(lines, (E0 + 75) * 1000).collect()
+    assert {r.last_update_id for r in got} == {8059}
+    levels = sorted((r.side, r.level, r.price, r.qty) for r in got)
+    assert levels == [("ask", 1, 3.4, 60), ("ask", 2, 3.45, 2.5), ("ask", 3, 3.6, 1), ("bid", 1, 3.27, 8), ("bid", 2, 3.25, 40)]
+    # After the break no book is live, and before the first line with a time nothing is known.
+    assert book_at_time(lines, (E0 + 140) * 1000).count() == 0
     assert book_at_time(lines, E0).count() == 0
 
 
@@ -240,11 +241,11 @@ def test_book_at_an_instant_equals_the_stored_row(spark):
 
 
 def test_probe_levels_that_differ(spark):
-    book = run_events(spark, [SNAP, D1]).book
-    bids = [["50000.0", "1.50"], ["49999", "9"], ["49990", "1"]]
-    asks = [["50001", "1"], ["50002", "0.8"], ["50003", "0.3"]]
-    probes = spark.createDataFrame([(1, "TESTUSDQ", 103, 0, bids, asks), (2, "TESTUSDQ", 999, 0, bids, asks)], PROBE_SCHEMA)
+    book = run_events(spark, [OPENING, BETTER_BID]).book
+    bids = [["3.270", "8.0"], ["3.25", "41"], ["3.1", "2"]]
+    asks = [["3.3", "12"], ["3.4", "60"], ["3.45", "7"], ["3.6", "1"]]
+    probes = spark.createDataFrame([(4, "KELPEURQ", 8041, 0, bids, asks), (5, "KELPEURQ", 9, 0, bids, asks)], PROBE_SCHEMA)
     got = {(r.probe_id, r.side, r.price): (r.probe_qty, r.rebuilt_qty) for r in reconstruction_check_levels(probes, book).collect()}
-    assert got == {(1, "bid", 49999): (9, 2), (1, "bid", 49990): (1, None), (1, "bid", 49998): (None, 0.5)}
+    assert got == {(4, "bid", 3.25): (41, 40), (4, "bid", 3.1): (2, None), (4, "bid", 3.2): (None, 15)}
     counts = {r.probe_id: (r.matched, r.mismatched_levels, r.agrees) for r in reconstruction_check(probes, book).collect()}
-    assert counts == {1: (True, 3, False), 2: (False, None, None)}
+    assert counts == {4: (True, 3, False), 5: (False, None, None)}
