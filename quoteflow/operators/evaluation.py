@@ -6,23 +6,19 @@ threshold whose row ``h`` positions later is in the same session is a
 candidate, and the trips actually taken are the greedy non-overlapping
 subset (earliest first, the next at least ``h`` rows after the last entry).
 
-The greedy selection is a recurrence, but it only couples candidates that
-lie within ``h`` rows of each other: a candidate at least ``h`` rows after
-the previous candidate is always taken. Candidates are therefore cut into
-such clusters (numbered with the two-level ``ordering.sequence_rows``) and
-each cluster is resolved on its own in a grouped pandas function over
-candidate positions only.
+The greedy selection is a recurrence. ``operators.selection`` resolves it in
+chunks of positions, so no session is ever one task.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions import quotes as Q
 from quoteflow.operators.asof import book_quotes_at
 from quoteflow.operators.ordering import chunked_frames, sequence_rows
+from quoteflow.operators.selection import take_in_turn
 
 DEFAULT_FEE_BPS = 10.0
 THRESHOLD = 0.55
@@ -146,45 +142,10 @@ def round_trip_candidates(seq: DataFrame, threshold: float = THRESHOLD, holding_
     )
 
 
-def _greedy(h: int):
-    def pick(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("entry_pos")
-        keep, nxt = [], None
-        for p in pdf["entry_pos"].to_numpy():
-            ok = nxt is None or p >= nxt
-            keep.append(ok)
-            if ok:
-                nxt = p + h
-        return pdf[keep]
-
-    return pick
-
-
-CLUSTER_BUCKET_ROWS = 100_000
-
-
-def round_trips(candidates: DataFrame, holding_rows: int = HOLDING_ROWS,
-                bucket_rows: int = CLUSTER_BUCKET_ROWS) -> DataFrame:
-    """The greedy non-overlapping subset of candidates within each session.
-
-    Clusters (runs of candidates less than ``h`` rows apart) are numbered
-    with the two-level ``sequence_rows`` over entry positions, treating a
-    step of ``h`` or more as a break, so even a session full of signals is
-    never one task; each cluster is then resolved in pandas.
-    """
-    h = holding_rows
-    keyed = candidates.withColumnRenamed("session_id", "_session")
-    numbered = sequence_rows(
-        keyed, keys=("symbol", "_session"), order=("entry_pos",), time_col="entry_pos",
-        gap_us=h - 1, bucket_us=bucket_rows,
-    )
-    clustered = numbered.select(
-        *[F.col(c) for c in keyed.columns if c != "_session"],
-        F.col("_session").alias("session_id"),
-        F.col("session_id").alias("cluster"),
-    ).select(*candidates.columns, "cluster")
-    schema = clustered.schema
-    return clustered.groupBy("symbol", "session_id", "cluster").applyInPandas(_greedy(h), schema).drop("cluster")
+def round_trips(candidates: DataFrame, holding_rows: int = HOLDING_ROWS) -> DataFrame:
+    """The non-overlapping candidates of each session, taken earliest first."""
+    chosen = take_in_turn(candidates, ["symbol", "session_id"], "entry_pos", holding_rows)
+    return chosen.where("taken").select(*candidates.columns)
 
 
 def boundary_skips(seq: DataFrame, trips: DataFrame, threshold: float = THRESHOLD,

@@ -200,13 +200,14 @@ def _coef_frame(spark: SparkSession, coefs: dict[tuple[str, int], np.ndarray]) -
     return spark.createDataFrame(rows, schema)
 
 
-def fit_logistic(train: DataFrame, C: float = 1.0, max_iter: int = 50, tol: float = 1e-10) -> dict[tuple[str, int], np.ndarray]:
+def fit_logistic(train: DataFrame, C: float = 1.0, max_iter: int = 50, tol: float = 1e-7) -> dict[tuple[str, int], np.ndarray]:
     """Class-balanced L2 logistic regression for every (symbol, fold) at once.
 
     Minimises 0.5 * |w|^2 + C * sum(weight_i * logloss_i) with an
     unpenalised intercept and weight = n / (2 * rows of the row's class).
     ``train`` has symbol, fold, z0..z9 and label. Returns intercept-first
-    coefficient vectors keyed by (symbol, fold).
+    coefficient vectors keyed by (symbol, fold), and raises an error if a
+    fold hasn't settled after ``max_iter`` passes.
     """
     spark = train.sparkSession
     k = len(MODEL_FEATURES)
@@ -272,8 +273,9 @@ def fit_logistic(train: DataFrame, C: float = 1.0, max_iter: int = 50, tol: floa
             if np.max(np.abs(d)) >= tol:
                 next_trial[key] = w + d
         trial = next_trial
-    coefs = accepted
-    return coefs
+    if trial:
+        raise RuntimeError(f"no convergence after {max_iter} passes in folds {sorted(trial)}")
+    return accepted
 
 
 def coefficient_frame(spark: SparkSession, coefs: dict[tuple[str, int], np.ndarray]) -> DataFrame:
@@ -367,8 +369,11 @@ def model_rows(name: str, summary: DataFrame, results: DataFrame, scaling: DataF
 
 
 def append_models(models: DataFrame, path: str) -> None:
-    """Append rows to the model table; existing versions are never rewritten."""
-    models.write.mode("append").parquet(path)
+    """Append rows to the model table, in one file, so that all of a run's versions appear at once.
+
+    Existing versions are never rewritten.
+    """
+    models.coalesce(1).write.mode("append").parquet(path)
 
 
 def latest_models(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
@@ -397,3 +402,20 @@ def score_with_models(rows: DataFrame, models: DataFrame, keys: Sequence[str] =
     return joined.withColumn("prob_up", F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))).drop(
         "means", "scales", "coefficients", "intercept"
     )
+
+
+def score_by_name(rows: DataFrame, inputs: Sequence[str] = tuple(MODEL_FEATURES)) -> DataFrame:
+    """Add ``prob_up`` to rows that carry their model, inputs being matched by name.
+
+    The model's columns ``features``, ``means``, ``scales``, ``coefficients``
+    and ``intercept`` are dropped. The result is null where one of the model's
+    inputs is null or NaN, or isn't among ``inputs``.
+    """
+    eta, known = F.col("intercept"), F.lit(0)
+    for f in inputs:
+        at = F.array_position("features", F.lit(f)).cast("int") - 1
+        z = (F.nanvl(F.col(f).cast("double"), F.lit(None)) - F.get("means", at)) / F.get("scales", at)
+        eta = eta + F.when(at >= 0, F.get("coefficients", at) * z).otherwise(0.0)
+        known = known + (at >= 0).cast("int")
+    prob = F.when(known == F.size("features"), 1 / (1 + F.exp(-eta)))
+    return rows.withColumn("prob_up", prob).drop("features", "means", "scales", "coefficients", "intercept")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quoteflow.operators import model as M
 from quoteflow.operators.features import MODEL_FEATURES, feature_matrix
 from quoteflow.plans.ingest import normalisation
-from quoteflow.session import materialise, scratch_path
+from quoteflow.session import checkpoint_root, materialise
 
 MODEL_NAME = "logistic_baseline"
 LABEL = "label_10rows"
@@ -35,6 +35,7 @@ class WalkForward:
     embargo_days: int = 1
     label_col: str = LABEL
     C: float = 1.0
+    both_labels: bool = False  # leave out folds whose training rows have only one label
 
     @property
     def spark(self) -> SparkSession:
@@ -53,7 +54,11 @@ class WalkForward:
 
     @cached_property
     def fold_matrix(self) -> DataFrame:
-        return materialise(M.fold_rows(self.features, self.folds, self.segments, self.label_col), "fold-rows")
+        rows = materialise(M.fold_rows(self.features, self.folds, self.segments, self.label_col), "fold-rows")
+        if not self.both_labels:
+            return rows
+        labels = rows.where("role = 'train'").groupBy("symbol", "fold").agg(F.min("label").alias("p"), F.max("label").alias("q"))
+        return rows.join(labels.where("p != q").select("symbol", "fold"), ["symbol", "fold"], "left_semi")
 
     @cached_property
     def scaling(self) -> DataFrame:
@@ -101,11 +106,12 @@ class WalkForward:
     def save_best(self, models_path: str, name: str = MODEL_NAME) -> DataFrame:
         rows = M.model_rows(name, self.summary, self.results, self.scaling, self.coefficients)
         M.append_models(rows, models_path)
-        return M.latest_models(self.spark, models_path, name)
+        return M.latest_models(self.spark, models_path, name).join(self.summary.select("symbol"), "symbol", "left_semi")
 
 
 def models_path(spark: SparkSession) -> str:
-    return scratch_path(spark, "models")
+    """The lasting model table, beside the intermediate tables; every run adds its versions."""
+    return f"{checkpoint_root(spark)}/quoteflow-models"
 
 
 def stored_features(spark: SparkSession, data_dir: str, extra_groups=()) -> DataFrame:
