@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quoteflow.llm.common import blocks, keep_rows, mixed, prepare, table, text_key, utf8
+from quoteflow.llm.common import blocks, keep_rows, mixed, prepare, return_memory, table, text_key, utf8
 from quoteflow.session import materialise
 
 # Bytes of words: digits, letters and everything outside ASCII. The pattern
@@ -31,6 +31,7 @@ LOWER[0x41:0x5B] += 0x20
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 SIEVE_BITS = 22
+PART_BYTES = 1 << 19  # bytes of text worked on at a time; each takes some fifty bytes of memory
 CARRIED = ["row", "id", "text_key"]
 
 SCAN_SCHEMA = (
@@ -128,7 +129,7 @@ def _scan(shapes: list[tuple[int, int]], sieve: np.ndarray | None):
         for batch in batches:
             all_offsets, all_data = utf8(batch.column("text"))
             counts, hits = np.zeros(batch.num_rows, np.int64), [[] for _ in range(batch.num_rows)]
-            for first, last in blocks(all_offsets):
+            for first, last in blocks(all_offsets, PART_BYTES):
                 offsets = all_offsets[first : last + 1] - all_offsets[first]
                 data = all_data[all_offsets[first] : all_offsets[last]]
                 starts, ends, hashes, firsts = words(offsets, data)
@@ -161,6 +162,7 @@ def _scan(shapes: list[tuple[int, int]], sieve: np.ndarray | None):
                 [*(batch.column(c) for c in CARRIED), pa.array(counts), pa.array(hits, HITS)],
                 [*CARRIED, "n_words", "hits"],
             )
+            return_memory()
 
     return run
 

@@ -192,8 +192,13 @@ def _cut(window: int):
                     count = len(piece) - window + 1
                     if count <= 0:
                         continue
-                    settled = seen.setdefault(piece, here) < here
-                    rows.append((*here, count, back, None if settled else piece))
+                    if seen.setdefault(piece, here) == here:
+                        rows.append((*here, count, back, piece))
+                    elif rows and rows[-1][-1] is None and rows[-1][:2] == here[:2] and rows[-1][2] + rows[-1][3] == start:
+                        # Settled stretches that follow each other go on as one.
+                        rows[-1] = (*rows[-1][:3], rows[-1][3] + count, 0, None)
+                    else:
+                        rows.append((*here, count, 0, None))
             if rows:
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), PIECES.values())]
                 yield pa.RecordBatch.from_arrays(columns, list(PIECES))

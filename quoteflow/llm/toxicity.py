@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.common import prepare, split_words, table, text_key
+from quoteflow.llm.common import prepare, return_memory, split_words, table, text_key
 from quoteflow.session import materialise
 
 CODES = 32  # a to z as 1 to 26, other letters folded onto 27 to 31, 0 for none
@@ -238,7 +238,9 @@ def worst_margin(model: ToxicityModel, text: Column) -> Column:
         firsts, codes, distinct = split_words(texts)
         parts = [distinct[i : i + 20_000].to_pylist() for i in range(0, len(distinct), 20_000)]
         margins = np.concatenate([np.zeros(0), *(word_margins(p, known.weights, known.bias) for p in parts)])
-        return pa.array(np.maximum.reduceat(margins[codes], firsts[:-1]) if len(texts) else np.zeros(0))
+        worst = pa.array(np.maximum.reduceat(margins[codes], firsts[:-1]) if len(texts) else np.zeros(0))
+        return_memory()
+        return worst
 
     return margin(close_letters(text))
 
