@@ -244,3 +244,22 @@ def ofi_by_bucket(rows: DataFrame, bucket_us: int = 1_000_000) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum("ofi_full"), F.lit(0.0)).alias("ofi_sum"),
     )
+
+
+def daily_report(book: DataFrame, trades: DataFrame) -> DataFrame:
+    """Per symbol and date: spread, first, highest, lowest and last trade price, volume and the buyers' part of it."""
+    spreads = book.groupBy("symbol", "date").agg(F.count("*").alias("book_rows"), F.avg(Q.spread_bps()).alias("mean_spread_bps"))
+    place = F.struct("timestamp_exchange_us", "file_name", "line_no")
+    quantity = F.col("quantity")
+    days = trades.groupBy("symbol", "date").agg(
+        F.count("*").alias("trades"),
+        F.min_by("price", place).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", place).alias("close"),
+        F.sum("quantity").alias("volume"),
+        F.sum(F.when(F.col("side") == "buy", quantity).otherwise(0.0)).alias("buy_volume"),
+        F.sum(F.col("price") * quantity).alias("value"),
+    )
+    both = spreads.join(days, ["symbol", "date"], "full").withColumn("vwap", F.try_divide("value", "volume")).drop("value")
+    return both.fillna(0, ["book_rows", "trades", "volume", "buy_volume"])

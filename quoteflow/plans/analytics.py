@@ -15,8 +15,9 @@ from quoteflow.operators import audit as A
 from quoteflow.operators import features as FE
 from quoteflow.operators import instant
 from quoteflow.operators import profile as P
+from quoteflow.operators.impact import trade_impact as _trade_impact
 from quoteflow.operators.trades import TRADE_COLUMNS
-from quoteflow.plans.ingest import feed_lines, normalisation, store_normalised
+from quoteflow.plans.ingest import feed_lines, normalisation, store_normalised, stored_tables
 from quoteflow.session import scratch_path
 from quoteflow.sources.warehouse import register_views, write_partitioned
 
@@ -123,7 +124,21 @@ def trades_with_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     from quoteflow.operators.asof import trades_with_quote as _twq
 
     run = normalisation(spark, data_dir)
-    return _twq(run.trades.select(*TRADE_COLUMNS), run.book)
+    book = run.book  # first, so that the trades come from the decoded lines that the book stores
+    return _twq(run.trades.select(*TRADE_COLUMNS), book)
+
+
+def trade_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = normalisation(spark, data_dir)
+    book = run.book
+    sessions = FE.session_summary(FE.sessionise(book.select("symbol", "timestamp_exchange_us", "last_update_id")))
+    return _trade_impact(run.trades, book, sessions)
+
+
+def daily_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report from the stored tables of this log, which is read only if there are none."""
+    tables = stored_tables(spark, data_dir)
+    return P.daily_report(spark.read.parquet(tables["lob_snapshots"]), spark.read.parquet(tables["trades"]))
 
 
 def spread_by_volume_regime(spark: SparkSession, data_dir: str) -> DataFrame:

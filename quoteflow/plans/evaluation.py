@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteflow.operators import evaluation as E
+from quoteflow.operators.accounts import strategy_pnl
 from quoteflow.plans.ingest import normalisation
 from quoteflow.plans.modelling import scored_rows
 from quoteflow.session import materialise
@@ -33,6 +34,13 @@ def cost_and_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.cost_and_impact(read_orders(spark, data_dir), normalisation(spark, data_dir).book)
 
 
+def paper_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position and profit of each paper strategy and symbol."""
+    orders, book = read_orders(spark, data_dir), normalisation(spark, data_dir).book
+    fills = E.taker_fills(orders, book).where("status = 'filled'")
+    return strategy_pnl(fills.join(orders.select("order_id", "strategy").distinct(), "order_id"), book)
+
+
 class Replay:
     """Scored rows, candidates and taken round trips of one evaluation run."""
 

@@ -8,6 +8,9 @@ Jobs that store tables write them under the session's checkpoint folder
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from quoteflow.operators.book import BOOK_COLUMNS
 from quoteflow.operators.normalise import STAT_COLUMNS, Normalisation, book_table, normalisation_totals
 from quoteflow.operators.sequence import derived_gap_markers as _derived_gap_markers
 from quoteflow.operators.trades import TRADE_COLUMNS
-from quoteflow.session import apply_conf, materialise, scratch_path
+from quoteflow.session import apply_conf, checkpoint_root, materialise, scratch_path
 from quoteflow.sources.feed import (
     decoded_events_view,
     file_name_parts,
@@ -51,6 +54,26 @@ def store_normalised(run: Normalisation, out_dir: str) -> dict[str, str]:
     return tables
 
 
+def stored_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The stored tables of this log; it is normalised only if that hasn't been done since its files changed.
+
+    Each log has a list of its tables, named after its files. The list is
+    written last, so a run that was stopped leaves none and is done again.
+    """
+    lines = feed_lines(spark, data_dir)
+    file = F.concat_ws("|", "_metadata.file_path", "_metadata.file_size", F.col("_metadata.file_modification_time").cast("long"))
+    files = sorted(r[0] for r in lines.select(file).distinct().collect())
+    list_path = f"{checkpoint_root(spark)}/quoteflow-stored/{hashlib.sha256(chr(10).join(files).encode()).hexdigest()[:32]}"
+    try:
+        return {r["name"]: r["path"] for r in spark.read.schema("name string, path string").parquet(list_path).collect()}
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    tables = store_normalised(Normalisation(lines), scratch_path(spark, "warehouse"))
+    spark.createDataFrame(list(tables.items()), "name string, path string").coalesce(1).write.parquet(list_path)
+    return tables
+
+
 def normalise_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw feed to stored, sequence-validated top-20 book rows (plus trades and statistics)."""
     run = normalisation(spark, data_dir)
