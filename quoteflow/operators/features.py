@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions import quotes as Q
-from quoteflow.operators.ordering import SESSION_GAP_US, chunked_frames, sequence_rows, trailing
+from quoteflow.operators.ordering import HOUR_US, SESSION_GAP_US, chunked_frames, sequence_rows, trailing
 
 IMBALANCE_DEPTHS = (1, 3, 5, 10)
 LABEL_HORIZONS = (5, 10, 50)
@@ -247,33 +247,82 @@ def label_null_counts(features: DataFrame) -> DataFrame:
     )
 
 
-def signal_decay(features: DataFrame, horizons: Sequence[int] = DECAY_HORIZONS) -> DataFrame:
-    """Pearson correlation of each model input with forward returns, across all symbols.
+def correlations(rows: DataFrame, keys: Sequence[str], features: Sequence[str], returns: dict) -> DataFrame:
+    """Pearson correlation of each feature with each return column: keys, ``feature``, ``horizon``, ``n``, ``corr``.
 
-    ``features`` must carry ``ret_h{h}`` for each horizon (the ``decay``
-    group). All pairs are aggregated in a single pass with stable
-    (co)variance aggregates; a constant side gives null.
+    ``returns`` names the column of each horizon. All pairs are aggregated in a
+    single pass with stable (co)variance aggregates; fewer than two rows or a
+    constant side give null.
     """
     aggs = []
-    for f in MODEL_FEATURES:
-        for h in horizons:
-            x, y = F.col(f), F.col(f"ret_h{h}")
+    for f in features:
+        for h, name in returns.items():
+            x, y = F.col(f), F.col(name)
             both = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
             xs, ys = F.when(both, x), F.when(both, y)
-            tag = f"{f}__{h}"
+            tag = f"{f}__{name}"
             aggs += [
                 F.count_if(both).alias(f"n__{tag}"),
                 F.covar_pop(xs, ys).alias(f"c__{tag}"),
                 F.var_pop(xs).alias(f"vx__{tag}"),
                 F.var_pop(ys).alias(f"vy__{tag}"),
             ]
-    sums = features.agg(*aggs)
-    rows = []
-    for f in MODEL_FEATURES:
-        for h in horizons:
-            tag = f"{f}__{h}"
+    pairs = []
+    for f in features:
+        for h, name in returns.items():
+            tag = f"{f}__{name}"
             n = F.col(f"n__{tag}")
             denom = F.sqrt(F.col(f"vx__{tag}") * F.col(f"vy__{tag}"))
             corr = F.when((n >= 2) & (denom > 0), F.col(f"c__{tag}") / denom)
-            rows.append(F.struct(F.lit(f).alias("feature"), F.lit(h).alias("horizon_rows"), n.alias("n"), corr.alias("corr")))
-    return sums.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+            pairs.append(F.struct(F.lit(f).alias("feature"), F.lit(h).alias("horizon"), n.alias("n"), corr.alias("corr")))
+    return rows.groupBy(*keys).agg(*aggs).select(*keys, F.inline(F.array(*pairs)))
+
+
+def signal_decay(features: DataFrame, horizons: Sequence[int] = DECAY_HORIZONS) -> DataFrame:
+    """Correlation of each model input with returns ``h`` rows ahead, across all symbols.
+
+    ``features`` must carry ``ret_h{h}`` for each horizon (the ``decay`` group).
+    """
+    return correlations(features, [], MODEL_FEATURES, {h: f"ret_h{h}" for h in horizons}).withColumnRenamed("horizon", "horizon_rows")
+
+
+HALF_LIFE_HORIZONS_S = (0.1, 0.5, 1.0, 2.0, 5.0, 10.0, 30.0, 60.0)
+
+
+def returns_after(rows: DataFrame, seconds: Sequence[float] = HALF_LIFE_HORIZONS_S, bucket_us: int = HOUR_US) -> DataFrame:
+    """Add ``after_0``, ``after_1``...: the microprice's return so many seconds later within the session.
+
+    The later price is that of the session's last row at or before that time;
+    null once the session has ended. Sessions are worked on by the hour, each
+    with copies of the rows that follow within the longest horizon.
+    """
+    at, session = F.col("timestamp_exchange_us"), ["symbol", "session_id"]
+    ends = rows.groupBy(*session).agg(F.max("timestamp_exchange_us").alias("_end"))
+    longest = int(max(seconds) * 1_000_000)
+    own = F.floor(at / bucket_us)
+    copied = rows.withColumn("_hour", F.explode(F.sequence(F.floor((at - longest) / bucket_us), own))).withColumn("_own", F.col("_hour") == own)
+    tied = Window.partitionBy(*session, "_hour", "timestamp_exchange_us").orderBy("last_update_id")
+    last = F.last("microprice").over(tied.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    frame = copied.withColumn("_last", last)
+    by_time = Window.partitionBy(*session, "_hour").orderBy("timestamp_exchange_us")
+    later = {
+        f"_{i}": F.last("_last").over(by_time.rangeBetween(Window.unboundedPreceding, int(s * 1_000_000))) for i, s in enumerate(seconds)
+    }
+    found = frame.withColumns(later).where("_own").join(ends, session)
+    out = {
+        f"after_{i}": F.when(F.col("_end") >= at + int(s * 1_000_000), F.try_divide(f"_{i}", "microprice") - 1) for i, s in enumerate(seconds)
+    }
+    return found.withColumns(out).drop("_hour", "_own", "_last", "_end", *later)
+
+
+def half_lives(correlated: DataFrame) -> DataFrame:
+    """Fit ln|corr| = a - k * horizon per symbol and feature, weighted by corr**2: ``horizons`` fitted and ``half_life_s``."""
+    h, r = F.col("horizon"), F.when(F.col("corr") != 0, F.col("corr"))
+    w, y = r * r, F.log(F.abs(r))
+    sums = {"w": w, "wh": w * h, "wy": w * y, "whh": w * h * h, "why": w * h * y}
+    fitted = correlated.groupBy("symbol", "feature").agg(
+        F.count(r).cast("int").alias("horizons"), *[F.sum(x).alias(name) for name, x in sums.items()]
+    )
+    k = F.expr("-try_divide(why - wh * wy / w, whh - wh * wh / w)")
+    life = F.when((F.col("horizons") >= 2) & (k > 0), F.log(F.lit(2.0)) / k)
+    return fitted.select("symbol", "feature", "horizons", life.alias("half_life_s"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.operators import model as M
 from quoteflow.operators.evaluation import DEFAULT_FEE_BPS, HOLDING_ROWS, THRESHOLD, pnl_summary
-from quoteflow.operators.features import MODEL_FEATURES
+from quoteflow.operators.features import HALF_LIFE_HORIZONS_S, MODEL_FEATURES, correlations, half_lives, returns_after
 from quoteflow.operators.ordering import chunked_frames, sequence_rows
 from quoteflow.operators.selection import take_in_turn
 from quoteflow.plans.modelling import LABEL, MODEL_NAME, WalkForward, models_path, read_segments
@@ -125,3 +125,16 @@ def live_accuracy(features: DataFrame, models: DataFrame, label: str = LABEL) ->
 
 def live_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_accuracy(_table(spark, data_dir, "stored_features"), _table(spark, data_dir, "saved_models"))
+
+
+def signal_half_life(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each feature's link to future returns fades, and whether it outlives the feed's delay."""
+    rows = _table(spark, data_dir, "stored_features").where("is_clean")
+    numbers = {f: F.when(~F.isnan(f) & (F.abs(f) != float("inf")), F.col(f)) for f in MODEL_FEATURES}
+    rows = returns_after(rows.withColumns(numbers))
+    returns = {s: f"after_{i}" for i, s in enumerate(HALF_LIFE_HORIZONS_S)}
+    correlated = materialise(correlations(rows, ["symbol"], MODEL_FEATURES, returns), "signal-correlations")
+    delay = F.percentile((F.col("timestamp_local_us") - F.col("timestamp_exchange_us")).cast("double"), 0.5) / 1_000_000
+    return half_lives(correlated).join(rows.groupBy("symbol").agg(delay.alias("latency_s")), "symbol").withColumn(
+        "outlives", F.col("half_life_s") > F.col("latency_s")
+    )
