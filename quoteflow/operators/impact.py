@@ -2,35 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.functions import quotes as Q
 from quoteflow.operators.asof import asof_latest
+from quoteflow.operators.ranks import smaller_share
 from quoteflow.session import materialise
 
 SECOND_US = 1_000_000
 AFTER_S = (1, 5)
 
 
-def smaller_share(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Per ``key`` and distinct positive ``value``: ``smaller`` rows have less, of ``total``.
-
-    Values are counted first. Running counts are taken within narrow ranges of
-    values and carried between the ranges, so no key is one task.
-    """
-    counts = rows.groupBy(key, value).agg(F.count("*").alias("n"))
-    counts = counts.withColumn("range", F.coalesce(F.floor(F.log2(value) * 64), F.lit(-(1 << 40))))
-    ranges = counts.groupBy(key, "range").agg(F.sum("n").alias("n"))
-    lower = Window.partitionBy(key).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.select(
-        key, "range", F.coalesce(F.sum("n").over(lower), F.lit(0)).alias("below"), F.sum("n").over(Window.partitionBy(key)).alias("total")
-    )
-    less = Window.partitionBy(key, "range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    within = counts.withColumn("less", F.coalesce(F.sum("n").over(less), F.lit(0)))
-    return within.join(ranges, [key, "range"]).select(key, value, (F.col("below") + F.col("less")).alias("smaller"), "total")
-
-
 def trade_impact(trades: DataFrame, book: DataFrame, sessions: DataFrame) -> DataFrame:
     """Mean move of the mid price, in the trade's direction, after trades of each size decile.
 
@@ -52,7 +35,7 @@ def trade_impact(trades: DataFrame, book: DataFrame, sessions: DataFrame) -> Dat
     way = F.when(F.col("side") == "buy", 1).otherwise(-1)
     moves = {f"impact_{s}s_bps": way * (F.col(f"after_{s}.mid") / F.col("after_0.mid") - 1) * 10000 for s in AFTER_S}
     known = known.select("symbol", "quantity", *[m.alias(name) for name, m in moves.items()])
-    ranked = known.join(smaller_share(known, "symbol", "quantity"), ["symbol", "quantity"])
+    ranked = known.join(smaller_share(known, ["symbol"], "quantity"), ["symbol", "quantity"])
     decile = (1 + F.floor(10 * F.col("smaller") / F.col("total"))).cast("int")
     return ranked.groupBy("symbol", decile.alias("size_decile")).agg(
         F.count("*").alias("trades"), F.avg("quantity").alias("mean_quantity"), *[F.round(F.avg(m), 6).alias(m) for m in moves]

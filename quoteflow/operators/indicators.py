@@ -7,7 +7,7 @@ Bars are numbered within each (symbol, interval) series with the two-level
 The EMA and RSI are recurrences over the whole history whose weights
 decay geometrically, by (1 - 2/(span + 1)) and 13/14 per bar. They are
 computed as running geometric sums within chunks of bars plus the sums
-carried from all earlier chunks (``geometric_sums``): linear in the number of bars, and
+carried from earlier chunks (``geometric_sums``): linear in the number of bars, and
 equal to the full recurrence to double precision.
 """
 
@@ -41,8 +41,8 @@ def geometric_sums(seq: DataFrame, value: str, beta: float, chunk: int = GEOMETR
 
     Bars are cut into chunks of ``chunk`` bars. Inside a chunk both sums are
     running sums of terms rescaled by beta^-(offset), so each costs one
-    ordered pass. The decayed sums of all earlier chunks are folded in a
-    small per-chunk table and added, so no bar is ever left out. Chunks are
+    ordered pass. The decayed sums of earlier chunks are folded in a small
+    per-chunk table and added, as far back as a double can tell. Chunks are
     kept short enough for the rescaling to stay within a double. Null values
     count as no term.
     """
@@ -61,7 +61,9 @@ def geometric_sums(seq: DataFrame, value: str, beta: float, chunk: int = GEOMETR
         }
     )
     ends = rows.groupBy(*SERIES, "_c").agg(F.max_by("_s", "pos").alias("_es"), F.max_by("_d", "pos").alias("_ed"))
-    earlier = Window.partitionBy(*SERIES).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    # What lies further back has decayed to zero, even in a double.
+    reach = math.ceil(746 / (-math.log(beta) * chunk))
+    earlier = Window.partitionBy(*SERIES).orderBy("_c").rowsBetween(-reach, -1)
 
     def carried(end: str):
         sums = F.collect_list(F.coalesce(end, F.lit(0.0))).over(earlier)

@@ -1,10 +1,9 @@
 """Descriptive profiles of book rows and trades: spreads, depth, latency, activity.
 
 All of these are grouped aggregates with map-side partial aggregation. Exact
-percentiles use Spark's ``percentile``, whose buffer holds one entry per
-distinct value (prices and quantities are tick-discrete, so this stays far
-below the row count); the ``approx_*`` variants use ``percentile_approx``
-with a rank error of at most one part in ``APPROX_ACCURACY``.
+percentiles come from counts per distinct value (``ranks``), so no task holds
+a group's values; the ``approx_*`` variants use ``percentile_approx`` with a
+rank error of at most one part in ``APPROX_ACCURACY``.
 """
 
 from __future__ import annotations
@@ -13,16 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.functions import quotes as Q
+from quoteflow.operators.ranks import exact_percentiles
 
 NOMINAL_ROWS_PER_DAY = 864_000  # 10 updates a second for a whole day
 APPROX_ACCURACY = 10_000  # rank error at most rows / 10,000
 
 
-def _pcts(col: Column, probs, approx: bool) -> Column:
-    arr = F.array(*[F.lit(p) for p in probs])
+def _with_percentiles(rows: DataFrame, value: str, probs, approx: bool, *aggs: Column) -> DataFrame:
+    """Aggregates per symbol, with the percentiles of ``value`` in ``q``."""
     if approx:
-        return F.percentile_approx(col, arr, APPROX_ACCURACY)
-    return F.percentile(col, arr)
+        points = F.array(*[F.lit(p) for p in probs])
+        return rows.groupBy("symbol").agg(*aggs, F.percentile_approx(value, points, APPROX_ACCURACY).alias("q"))
+    return rows.groupBy("symbol").agg(*aggs).join(exact_percentiles(rows, ["symbol"], value, probs), "symbol", "left")
 
 
 def _spread_rows(book: DataFrame) -> DataFrame:
@@ -36,11 +37,11 @@ def _spread_rows(book: DataFrame) -> DataFrame:
 def spread_distribution(book: DataFrame, approx: bool = False) -> DataFrame:
     """Mean and p50/p95/p99 of the absolute spread, each over the mean mid, in bp."""
     probs = (0.5, 0.95, 0.99)
-    agg = _spread_rows(book).groupBy("symbol").agg(
+    agg = _with_percentiles(
+        _spread_rows(book), "spread", probs, approx,
         F.count(F.lit(1)).alias("rows"),
         F.avg("mid").alias("mean_mid"),
         F.avg("spread").alias("mean_spread"),
-        _pcts(F.col("spread"), probs, approx).alias("q"),
     )
     scale = F.lit(10000.0) / F.col("mean_mid")
     return agg.select(
@@ -98,10 +99,10 @@ def daily_coverage(book: DataFrame) -> DataFrame:
 def latency_profile(book: DataFrame) -> DataFrame:
     """Per symbol: receipt delay (local minus exchange time) mean, p50/p90/p99 and max."""
     delay = F.col("timestamp_local_us") - F.col("timestamp_exchange_us")
-    agg = book.select("symbol", delay.alias("delay_us")).groupBy("symbol").agg(
+    agg = _with_percentiles(
+        book.select("symbol", delay.alias("delay_us")), "delay_us", (0.5, 0.9, 0.99), False,
         F.count(F.lit(1)).alias("rows"),
         F.avg("delay_us").alias("mean_us"),
-        F.percentile(F.col("delay_us").cast("double"), F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99))).alias("q"),
         F.max("delay_us").alias("max_us"),
     )
     return agg.select(
@@ -124,9 +125,9 @@ TRADE_SIZE_PROBS = (0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
 
 def trade_size_distribution(trades: DataFrame, approx: bool = False) -> DataFrame:
     """Per symbol: trade count, quantity percentiles (interpolated or approximate), max and mean."""
-    agg = trades.groupBy("symbol").agg(
+    agg = _with_percentiles(
+        trades, "quantity", TRADE_SIZE_PROBS, approx,
         F.count(F.lit(1)).alias("trades"),
-        _pcts(F.col("quantity"), TRADE_SIZE_PROBS, approx).alias("q"),
         F.max("quantity").alias("max"),
         F.avg("quantity").alias("mean"),
     )
@@ -154,18 +155,25 @@ def depth_curve(book: DataFrame, depth: int = 20) -> DataFrame:
     """One row per book row, side and level: price, quantity and cumulative quantity."""
 
     def side(name: str, prices: str, qtys: str) -> Column:
-        q = F.transform(F.col(qtys), lambda x: F.nanvl(x, F.lit(0.0)))
-        cum = F.transform(
-            q, lambda x, i: F.aggregate(F.slice(q, 1, i + 1), F.lit(0.0), lambda acc, y: acc + y)
+        levels = F.sequence(F.lit(0), F.lit(depth - 1))
+        q = F.transform(levels, lambda i: F.coalesce(F.nanvl(F.get(F.col(qtys), i), F.lit(0.0)), F.lit(0.0)))
+        # One pass over the side; each level adds to the one before.
+        start = F.array().cast("array<struct<qty: double, cum: double>>")
+        sums = F.aggregate(
+            q,
+            start,
+            lambda done, x: F.concat(
+                done, F.array(F.struct(x.alias("qty"), (x + F.coalesce(F.get(done, F.size(done) - 1)["cum"], F.lit(0.0))).alias("cum")))
+            ),
         )
         return F.transform(
-            F.sequence(F.lit(1), F.lit(depth)),
-            lambda lv: F.struct(
+            sums,
+            lambda s, i: F.struct(
                 F.lit(name).alias("side"),
-                lv.alias("level"),
-                Q.level(F.col(prices), lv - 1).alias("price"),
-                F.coalesce(F.get(q, lv - 1), F.lit(0.0)).alias("qty"),
-                F.coalesce(F.get(cum, lv - 1), F.aggregate(q, F.lit(0.0), lambda a, y: a + y)).alias("cum_qty"),
+                (i + 1).alias("level"),
+                Q.level(F.col(prices), i).alias("price"),
+                s["qty"].alias("qty"),
+                s["cum"].alias("cum_qty"),
             ),
         )
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.operators import model as M
 from quoteflow.operators.features import MODEL_FEATURES, feature_matrix
+from quoteflow.operators.ranks import exact_percentiles
 from quoteflow.plans.ingest import normalisation
 from quoteflow.session import checkpoint_root, materialise
 
@@ -189,11 +190,11 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed up-rate and mean probability per score decile of each symbol."""
     scored = scored_rows(spark, data_dir)[0].where(F.col(LABEL).isNotNull())
-    probs = F.array(*[F.lit(i / 10) for i in range(1, 10)])
-    cuts = scored.groupBy("symbol").agg(F.percentile("prob_up", probs).alias("c"))
-    decile = 1 + F.size(F.filter("c", lambda c: c < F.col("prob_up")))
+    # Written out, so that Spark knows its size when it chooses the join.
+    cuts = materialise(exact_percentiles(scored, ["symbol"], "prob_up", [i / 10 for i in range(1, 10)]), "score-deciles")
+    decile = 1 + F.size(F.filter("q", lambda c: c < F.col("prob_up")))
     return (
-        scored.join(F.broadcast(cuts), "symbol")
+        scored.join(cuts, "symbol")
         .withColumn("decile", decile.cast("int"))
         .groupBy("symbol", "decile")
         .agg(

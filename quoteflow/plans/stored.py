@@ -13,6 +13,7 @@ from quoteflow.operators import model as M
 from quoteflow.operators.evaluation import DEFAULT_FEE_BPS, HOLDING_ROWS, THRESHOLD, pnl_summary
 from quoteflow.operators.features import HALF_LIFE_HORIZONS_S, MODEL_FEATURES, correlations, half_lives, returns_after
 from quoteflow.operators.ordering import chunked_frames, sequence_rows
+from quoteflow.operators.ranks import exact_percentiles
 from quoteflow.operators.selection import take_in_turn
 from quoteflow.plans.modelling import LABEL, MODEL_NAME, WalkForward, models_path, read_segments
 from quoteflow.session import apply_conf, materialise
@@ -134,7 +135,6 @@ def signal_half_life(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = returns_after(rows.withColumns(numbers))
     returns = {s: f"after_{i}" for i, s in enumerate(HALF_LIFE_HORIZONS_S)}
     correlated = materialise(correlations(rows, ["symbol"], MODEL_FEATURES, returns), "signal-correlations")
-    delay = F.percentile((F.col("timestamp_local_us") - F.col("timestamp_exchange_us")).cast("double"), 0.5) / 1_000_000
-    return half_lives(correlated).join(rows.groupBy("symbol").agg(delay.alias("latency_s")), "symbol").withColumn(
-        "outlives", F.col("half_life_s") > F.col("latency_s")
-    )
+    delays = rows.select("symbol", (F.col("timestamp_local_us") - F.col("timestamp_exchange_us")).alias("delay_us"))
+    median = exact_percentiles(delays, ["symbol"], "delay_us", [0.5]).select("symbol", (F.col("q")[0] / 1_000_000).alias("latency_s"))
+    return half_lives(correlated).join(median, "symbol").withColumn("outlives", F.col("half_life_s") > F.col("latency_s"))
