@@ -4,10 +4,11 @@ A resumable run reads only log files not yet processed. The book state left
 by the previous run (per symbol and book depth: full-depth levels, last
 update id, liveness) enters the new run as a synthetic snapshot placed
 before the symbol's first new line, so the sequence check and the book
-fold continue exactly where they stopped. After the run the new state of
-every symbol that had new lines is appended to the state table, the
-processed file names are appended to a file list, and book rows, trades and
-file statistics of the new files are appended to the stored tables.
+fold continue exactly where they stopped. A run writes its book rows, trades,
+file statistics and the new state of every symbol that had new lines under its
+own run number. Last it adds its file names to the list of files done, in one
+file. Only runs on that list are ever read, so a run that stopped on the way
+leaves nothing behind that counts, and its files are done by the next one.
 
 The end state of a symbol is computed with aggregates, not by replaying
 rows: in the symbol's last epoch, the last write of each (side, price) over
@@ -17,6 +18,8 @@ means the book is dead.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,15 @@ STATE_SCHEMA = (
     "symbol string, depth int, version bigint, live boolean, last_id bigint, "
     "bid_p array<double>, bid_q array<double>, ask_p array<double>, ask_q array<double>"
 )
+DONE_SCHEMA = "run bigint, file_name string"
+STORED_SCHEMAS = {
+    "lob_snapshots": "run bigint, timestamp_exchange_us bigint, timestamp_local_us bigint, symbol string, last_update_id bigint, "
+    "bid_prices array<double>, bid_quantities array<double>, ask_prices array<double>, ask_quantities array<double>, "
+    "is_clean boolean, date date",
+    "trades": "run bigint, timestamp_exchange_us bigint, timestamp_trade_us bigint, timestamp_local_us bigint, trade_id bigint, "
+    "symbol string, side string, price double, quantity double, date date, file_name string, line_no bigint",
+    "file_statistics": "run bigint, file_name string, " + ", ".join(f"{c} bigint" for c in STAT_COLUMNS if c != "file_name"),
+}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -39,12 +51,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, empty if nothing was ever written there."""
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def files_done(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Files of every finished run, with the run's number."""
+    return _read(spark, f"{state_dir}/files", DONE_SCHEMA)
+
+
+def stored_rows(spark: SparkSession, out_dir: str, state_dir: str, table: str) -> DataFrame:
+    """What finished runs have stored in ``lob_snapshots``, ``trades`` or ``file_statistics``."""
+    runs = files_done(spark, state_dir).select("run").distinct()
+    return _read(spark, f"{out_dir}/{table}", STORED_SCHEMAS[table]).join(runs, "run", "left_semi").drop("run")
+
+
 def latest_state(spark: SparkSession, state_dir: str, depth: int) -> DataFrame:
-    """The newest saved book per symbol for this depth (none if never saved)."""
-    path = f"{state_dir}/books"
-    if not _exists(spark, path):
-        return spark.createDataFrame([], STATE_SCHEMA)
-    saved = spark.read.schema(STATE_SCHEMA).parquet(path).where(F.col("depth") == depth)
+    """The newest book per symbol that a finished run saved for this depth (none if never saved)."""
+    runs = files_done(spark, state_dir).select(F.col("run").alias("version")).distinct()
+    saved = _read(spark, f"{state_dir}/books", STATE_SCHEMA).where(F.col("depth") == depth).join(runs, "version", "left_semi")
     return saved.groupBy("symbol").agg(F.max_by(F.struct(*saved.columns), "version").alias("s")).select("s.*")
 
 
@@ -95,30 +121,27 @@ def end_state(run: Normalisation, version: int) -> DataFrame:
 def normalise_new_files(lines: DataFrame, out_dir: str, state_dir: str, depth: int = BOOK_DEPTH) -> DataFrame:
     """Normalise the files of ``lines`` not processed before, continuing from saved state.
 
-    Appends book rows and trades (by symbol and date) and file statistics
-    of the new files under ``out_dir``; appends the new per-symbol state
-    and the processed file names under ``state_dir``. Returns the book
-    rows written by this run.
+    Adds book rows and trades (by run, symbol and date) and file statistics
+    of the new files under ``out_dir``, and the books' state and the file
+    names under ``state_dir``. Read the tables with ``stored_rows``, which
+    leaves out runs that never finished. Returns the book rows of this run.
     """
-    import time
-
     spark = lines.sparkSession
-    done_path = f"{state_dir}/files"
-    if _exists(spark, done_path):
-        done = spark.read.schema("file_name string").parquet(done_path)
-        lines = lines.join(done, "file_name", "left_anti")
+    lines = lines.join(files_done(spark, state_dir), "file_name", "left_anti")
     state = latest_state(spark, state_dir, depth)
     schema = decode_events(lines).schema
     run = Normalisation(lines, depth=depth, seed=seed_events(state, schema))
     version = int(time.time() * 1_000_000)
-    tag = f"run-{version}"
-    book = run.book.select(*BOOK_COLUMNS)
-    book.withColumn("run", F.lit(tag)).write.mode("append").partitionBy("symbol", "date").parquet(f"{out_dir}/lob_snapshots")
-    run.trades.select(*TRADE_COLUMNS).write.mode("append").partitionBy("symbol", "date").parquet(f"{out_dir}/trades")
-    run.file_statistics.select(*STAT_COLUMNS).write.mode("append").parquet(f"{out_dir}/file_statistics")
+    number = F.lit(version).cast("bigint").alias("run")
+    by_day = ("run", "symbol", "date")
+    run.book.select(number, *BOOK_COLUMNS).write.mode("append").partitionBy(*by_day).parquet(f"{out_dir}/lob_snapshots")
+    run.trades.select(number, *TRADE_COLUMNS).write.mode("append").partitionBy(*by_day).parquet(f"{out_dir}/trades")
+    run.file_statistics.select(number, *STAT_COLUMNS).write.mode("append").parquet(f"{out_dir}/file_statistics")
     end_state(run, version).write.mode("append").parquet(f"{state_dir}/books")
-    lines.select("file_name").distinct().write.mode("append").parquet(done_path)
-    return spark.read.parquet(f"{out_dir}/lob_snapshots").where(F.col("run") == tag).select(*BOOK_COLUMNS)
+    # One file, so that the whole run counts from one moment on.
+    lines.select(number, "file_name").distinct().coalesce(1).write.mode("append").parquet(f"{state_dir}/files")
+    book = spark.read.schema(STORED_SCHEMAS["lob_snapshots"]).parquet(f"{out_dir}/lob_snapshots")
+    return book.where(F.col("run") == version).select(*BOOK_COLUMNS)
 
 
 def renormalise_dates(lines: DataFrame, dates: list, out_dir: str, depth: int = BOOK_DEPTH) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quoteflow.operators.book import BOOK_COLUMNS
@@ -11,7 +13,7 @@ from quoteflow.operators.normalise import Normalisation
 from quoteflow.sources.feed import LINE_SCHEMA, read_feed_lines
 from quoteflow.streaming.archive import archive_records
 from quoteflow.streaming.normalise import start_normalise_stream
-from quoteflow.streaming.resume import normalise_new_files, renormalise_dates
+from quoteflow.streaming.resume import normalise_new_files, renormalise_dates, stored_rows
 
 from conftest import data_dir
 
@@ -65,12 +67,36 @@ def test_resume_equals_one_run(spark, tmp_path):
     normalise_new_files(first, out, state)
     normalise_new_files(first.unionByName(second), out, state)
     normalise_new_files(lines, out, state)
-    got = sorted(_key(r) for r in spark.read.parquet(f"{out}/lob_snapshots").select(*BOOK_COLUMNS).collect())
-    assert got == _batch(lines)
-    stats = spark.read.parquet(f"{out}/file_statistics")
+    assert sorted(_key(r) for r in stored_rows(spark, out, state, "lob_snapshots").collect()) == _batch(lines)
+    stats = stored_rows(spark, out, state, "file_statistics")
     assert stats.count() == stats.select("file_name").distinct().count() == lines.select("file_name").distinct().count()
 
 
+def test_a_run_stopped_after_any_write_repeats_and_loses_nothing(spark, tmp_path, monkeypatch):
+    lines = read_feed_lines(spark, f"{data_dir('sf0.001')}/feed_lines.parquet")
+    first, _, _ = _parts(lines)
+    out, state = str(tmp_path / "out"), str(tmp_path / "state")
+    normalise_new_files(first, out, state)
+    write = DataFrameWriter.parquet
+    for last in (f"{out}/lob_snapshots", f"{out}/trades", f"{out}/file_statistics", f"{state}/books"):
+
+        def stopping(self, path, *args, last=last, **kwargs):
+            write(self, path, *args, **kwargs)
+            if path == last:
+                raise InterruptedError(path)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+        with pytest.raises(InterruptedError):
+            normalise_new_files(lines, out, state)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    before = stored_rows(spark, out, state, "lob_snapshots").count()
+    rest = normalise_new_files(lines, out, state)
+    assert sorted(_key(r) for r in stored_rows(spark, out, state, "lob_snapshots").collect()) == _batch(lines)
+    assert before + rest.count() == len(_batch(lines))
+    assert stored_rows(spark, out, state, "trades").count() == Normalisation(lines).trades.count()
+    assert normalise_new_files(lines, out, state).count() == 0
+
+
 def test_state_for_other_depth_is_not_reused(spark, tmp_path):
     lines = read_feed_lines(spark, f"{data_dir('sf0.001')}/feed_lines.parquet")
     first, rest, _ = _parts(lines)
@@ -116,8 +142,6 @@ def test_archive_keeps_objects_with_integer_receipt_time(spark):
 
 
 def test_live_scores_equal_batch_scores(spark, tmp_path):
-    import pytest
-
     from quoteflow.operators.features import MODEL_FEATURES, feature_matrix
     from quoteflow.operators.model import score_with_models
     from quoteflow.plans.modelling import scorable_rows
