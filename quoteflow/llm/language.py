@@ -7,20 +7,21 @@ known, down to single letters. A document's score is the sum over its words.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.llm.common import kept_in_worker, prepare, split_words, table, text_key
 from quoteflow.session import materialise
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Vowel signs and accents written as marks of their own belong to the word.
+LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 UNKNOWN = "und"
 CACHED_WORDS = 500_000
 

@@ -257,6 +257,10 @@ def test_languages_are_told_apart(spark, docs, empty):
     assert all(r.lang_pred == "ab"[r.doc_id % 2] and 0.5 < r.score <= 1 for r in found)
     odd = {r.doc_id: r.lang_pred for r in language.predict_languages(docs, model).collect()}
     assert odd[24] == odd[25] == odd[26] == "und" != odd[27]
+    # Numbers that aren't digits hold no letter; vowel signs don't cut a word.
+    signs = prepare(spark).createDataFrame([(0, "½ ² Ⅷ ③ _ 12"), (1, "ª")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred == "und" for r in language.predict_languages(signs, model).collect()} == {0: True, 1: False}
+    assert language.LETTERS.findall("हिन्दी, naïve x2y") == ["हिन्दी", "naïve", "x", "y"]
     none = language.predict_languages(docs, language.train_languages(empty))
     assert {r.lang_pred for r in none.collect()} == {"und"}
 
