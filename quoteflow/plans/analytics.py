@@ -15,6 +15,7 @@ from quoteflow.operators import audit as A
 from quoteflow.operators import features as FE
 from quoteflow.operators import instant
 from quoteflow.operators import profile as P
+from quoteflow.operators import walls
 from quoteflow.operators.impact import trade_impact as _trade_impact
 from quoteflow.operators.trades import TRADE_COLUMNS
 from quoteflow.plans.ingest import feed_lines, normalisation, store_normalised, stored_tables
@@ -254,6 +255,12 @@ def reconstruction_check_levels(spark: SparkSession, data_dir: str) -> DataFrame
     return A.reconstruction_check_levels(probes, _book(spark, data_dir))
 
 
+def liquidity_walls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Levels that hold unusually much quantity, and how much of it was traded and how much pulled."""
+    run = normalisation(spark, data_dir)
+    return walls.liquidity_walls(run.book, run.trades)
+
+
 def book_at_time(spark: SparkSession, data_dir: str, at_us: int = 1_888_963_200_000_000) -> DataFrame:
     """The full-depth book of every symbol at an instant, by default 2029-11-10 00:00 UTC."""
     return instant.book_at_time(feed_lines(spark, data_dir), at_us)

@@ -6,17 +6,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteflow.operators import model as M
+from quoteflow.operators import regime
 from quoteflow.operators.evaluation import DEFAULT_FEE_BPS, HOLDING_ROWS, THRESHOLD, pnl_summary
 from quoteflow.operators.features import HALF_LIFE_HORIZONS_S, MODEL_FEATURES, correlations, half_lives, returns_after
 from quoteflow.operators.ordering import chunked_frames, sequence_rows
 from quoteflow.operators.ranks import exact_percentiles
+from quoteflow.operators.rules import deflated_sharpe
 from quoteflow.operators.selection import take_in_turn
+from quoteflow.plans.bars import bars
 from quoteflow.plans.modelling import LABEL, MODEL_NAME, WalkForward, models_path, read_segments
-from quoteflow.session import apply_conf, materialise
+from quoteflow.session import apply_conf, materialise, scratch_path
+from quoteflow.sources.warehouse import write_partitioned
 
 MODEL = ["features", "means", "scales", "coefficients", "intercept"]
 
@@ -41,20 +48,10 @@ def newest_models(models: DataFrame, name: str = MODEL_NAME) -> DataFrame:
     return models.where(F.col("name") == name).groupBy("symbol").agg(newest).select("symbol", "m.*")
 
 
-def replay(
-    features: DataFrame,
-    models: DataFrame,
-    threshold: float = THRESHOLD,
-    hold: int = HOLDING_ROWS,
-    fee_bps: float = DEFAULT_FEE_BPS,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Score rows with their symbol's newest model and trade on the signals: (scored rows, trades, summary).
+def score_rows(features: DataFrame, models: DataFrame) -> DataFrame:
+    """Rows scored with their symbol's newest model, written out.
 
     A row is scored if it is clean and has the model's inputs and both quotes.
-    Going up a symbol's scored rows, a probability of ``threshold`` buys at
-    the ask and sells at the bid ``hold`` rows on. While that holds, other
-    signals are passed over. A signal whose exit would lie in another session
-    is counted as a boundary skip.
     """
     priced = features.where("is_clean").where(
         " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in ("best_bid", "best_ask"))
@@ -63,22 +60,52 @@ def replay(
     scored = scored.select(
         "symbol", "model_id", "session_id", "timestamp_exchange_us", "last_update_id", "best_bid", "best_ask", "prob_up"
     )
-    scored = materialise(scored, "scored-rows")
+    return materialise(scored, "scored-rows")
+
+
+def number_rows(scored: DataFrame) -> DataFrame:
+    """Add ``pos``, the place of each row among its symbol's."""
+    return sequence_rows(scored, session_col="session_id").select(*scored.columns, "pos")
+
+
+def walk_signals(numbered: DataFrame, thresholds: Sequence[float], hold: int) -> DataFrame:
+    """Signals at each threshold, with their exits and whether they are ``taken`` and met ``free``."""
 
     def exits(frame: DataFrame, w: Window) -> DataFrame:
         ahead = {"exit_us": "timestamp_exchange_us", "exit_price": "best_bid", "exit_session": "session_id"}
         return frame.withColumns({name: F.lead(c, hold).over(w) for name, c in ahead.items()})
 
-    numbered = sequence_rows(scored, session_col="session_id").select(*scored.columns, "pos")
-    signals = chunked_frames(numbered, ("symbol",), "pos", exits, 0, hold).where(
-        (F.col("prob_up") >= threshold) & F.col("exit_us").isNotNull()
-    )
+    signals = chunked_frames(numbered, ("symbol",), "pos", exits, 0, hold).where(F.col("exit_us").isNotNull())
+    signals = signals.withColumn("threshold", F.explode(F.array(*map(F.lit, thresholds)))).where("prob_up >= threshold")
     signals = signals.withColumn("inside", F.col("session_id") == F.col("exit_session"))
-    walked = materialise(take_in_turn(signals, ["symbol"], "pos", hold, "inside"), "signals")
+    return take_in_turn(signals, ["symbol", "threshold"], "pos", hold, "inside")
+
+
+def net_profit(fee_bps: float) -> Column:
+    """Profit of buying at the ask and selling at the exit's bid, after fees."""
     entry, exit_ = F.col("best_ask"), F.col("exit_price")
+    return exit_ - entry - (entry + exit_) * fee_bps / 10000
+
+
+def replay(
+    features: DataFrame,
+    models: DataFrame,
+    threshold: float = THRESHOLD,
+    hold: int = HOLDING_ROWS,
+    fee_bps: float = DEFAULT_FEE_BPS,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Score rows with their symbol's newest model and trade on the signals: (scored rows, trades, summary).
+
+    Going up a symbol's scored rows, a probability of ``threshold`` buys at
+    the ask and sells at the bid ``hold`` rows on. While that holds, other
+    signals are passed over. A signal whose exit would lie in another session
+    is counted as a boundary skip.
+    """
+    scored = score_rows(features, models)
+    walked = materialise(walk_signals(number_rows(scored), [threshold], hold), "signals")
     trades = walked.where("taken").select(
         "symbol", "model_id", F.col("timestamp_exchange_us").alias("entry_us"), F.col("last_update_id").alias("entry_update_id"),
-        "exit_us", entry.alias("entry_price"), "exit_price", (exit_ - entry - (entry + exit_) * fee_bps / 10000).alias("net"),
+        "exit_us", F.col("best_ask").alias("entry_price"), "exit_price", net_profit(fee_bps).alias("net"),
     )
     trades = materialise(trades, "trades")
     skips = walked.where("free AND NOT inside").groupBy("symbol").agg(F.count("*").alias("skips"))
@@ -91,6 +118,37 @@ def replay_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(_table(spark, data_dir, "stored_features"), _table(spark, data_dir, "saved_models"))[2]
 
 
+def compare_rules(
+    features: DataFrame,
+    models: DataFrame,
+    thresholds: Sequence[float] = (0.5, 0.55, 0.6, 0.65),
+    holds: Sequence[int] = (5, 10, 50),
+    fee_bps: float = DEFAULT_FEE_BPS,
+) -> DataFrame:
+    """Profit of each pair of signal threshold and holding period, and whether it survives the number of tries."""
+    numbered = materialise(number_rows(score_rows(features, models)), "numbered-rows")
+    walked = [walk_signals(numbered, thresholds, hold).where("taken").withColumn("hold_rows", F.lit(hold)) for hold in holds]
+    trades = reduce(DataFrame.union, walked).select("symbol", "threshold", "hold_rows", net_profit(fee_bps).alias("net"))
+    rules = numbered.select("symbol").distinct()
+    for name, values in (("threshold", thresholds), ("hold_rows", holds)):
+        rules = rules.withColumn(name, F.explode(F.array(*map(F.lit, values))))
+    return deflated_sharpe(trades, rules, len(thresholds) * len(holds))
+
+
+def compare_trading_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compare_rules(_table(spark, data_dir, "stored_features"), _table(spark, data_dir, "saved_models"))
+
+
+def add_regime_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored features with the market regime of the last closed candles, written by symbol and date."""
+    found = regime.add_regime_context(_table(spark, data_dir, "stored_features"), bars(spark, data_dir))
+    path = scratch_path(spark, "features-with-regime")
+    write_partitioned(found, path)
+    return spark.read.schema(found.schema).parquet(path).select(
+        "symbol", "timestamp_exchange_us", "last_update_id", "interval", *regime.CONTEXT
+    )
+
+
 def models_in_force(rows: DataFrame, models: DataFrame, name: str = MODEL_NAME) -> DataFrame:
     """Join each row to its symbol's newest model at the time the row was received.
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime
+import itertools
 import math
 import os
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,6 +112,40 @@ def test_replay_equals_a_plain_walk(tables):
     assert got.win_rate == pytest.approx(sum(n > 0 for n in nets) / len(nets))
 
 
+def test_rules_are_compared_as_in_a_plain_walk(tables):
+    rows, features, models = tables
+    scored = sorted((r[2], r[4], r[6], r[7], r[8], prob(r, SAVED[2])) for r in rows if r[0] == "AAAAUSDQ" and r[5] and r[8])
+    scored = [r for r in scored if r[5] is not None]
+    nets = {}
+    for threshold, hold in itertools.product((0.5, 0.55, 0.6, 0.65, 1.5), (5, 10, 50)):
+        i, nets[threshold, hold] = 0, []
+        while i < len(scored) - hold:
+            if scored[i][5] >= threshold and scored[i + hold][2] == scored[i][2]:
+                ask, bid = scored[i][4], scored[i + hold][3]
+                nets[threshold, hold].append(bid - ask - (ask + bid) * 0.001)
+                i += hold
+            else:
+                i += 1
+    sharpes = {k: statistics.mean(n) / statistics.stdev(n) for k, n in nets.items() if len(n) > 1}
+    normal, tries = statistics.NormalDist(), len(sharpes)
+    best = 0.4227843351 * normal.inv_cdf(1 - 1 / tries) + 0.5772156649 * normal.inv_cdf(1 - 1 / (tries * math.e))
+    luck = statistics.stdev(sharpes.values()) * best
+    out = stored.compare_rules(features, models, (0.5, 0.55, 0.6, 0.65, 1.5)).collect()
+    assert len(out) == len(nets) and 5 < tries < len(nets)
+    for r in out:
+        net = nets[r.threshold, r.hold_rows]
+        assert r.trades == len(net) and r.total_net == pytest.approx(sum(net)) and r.luck_sharpe == pytest.approx(luck)
+        sharpe = sharpes.get((r.threshold, r.hold_rows))
+        if sharpe is None:
+            assert r.sharpe is r.deflated_z is r.deflated_sharpe is None
+            continue
+        m, s = statistics.mean(net), statistics.pstdev(net)
+        skew, kurt = (statistics.mean(((x - m) / s) ** k for x in net) for k in (3, 4))
+        z = (sharpe - luck) * math.sqrt(len(net) - 1) / math.sqrt(1 - skew * sharpe + (kurt - 1) / 4 * sharpe**2)
+        assert (r.sharpe, r.deflated_z) == pytest.approx((sharpe, z))
+        assert r.deflated_sharpe == pytest.approx(normal.cdf(z), abs=1e-6)
+
+
 def test_accuracy_of_the_model_in_force(spark, tables):
     rows, features, models = tables
     want = {}
