@@ -188,8 +188,12 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed up-rate and mean probability per score decile of each symbol."""
-    scored = scored_rows(spark, data_dir)[0].where(F.col(LABEL).isNotNull())
+    return calibration(scored_rows(spark, data_dir)[0])
+
+
+def calibration(scored: DataFrame) -> DataFrame:
+    """Observed up-rate and mean probability per score decile of each symbol; equal scores share a decile."""
+    scored = scored.where(F.col(LABEL).isNotNull())
     # Written out, so that Spark knows its size when it chooses the join.
     cuts = materialise(exact_percentiles(scored, ["symbol"], "prob_up", [i / 10 for i in range(1, 10)]), "score-deciles")
     decile = 1 + F.size(F.filter("q", lambda c: c < F.col("prob_up")))
