@@ -154,9 +154,10 @@ def near_pairs(prints: DataFrame, distance: int, parts: int) -> DataFrame:
     sample = np.array([r["fingerprint"] for r in rows], np.int64).view(np.uint64)
     plan = plan_search(sample, total, distance, parts)
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
+    # Spark takes the probes to be as few as the fingerprints and would broadcast hundreds of times as many rows.
     return (
         _probes(prints, plan, 0)
-        .join(_probes(prints, plan, 1), ["part", "value"])
+        .join(_probes(prints, plan, 1).hint("merge"), ["part", "value"])
         .where((F.col("a") < F.col("b")) & (apart <= distance))
         .select("a", "b")
         .distinct()

@@ -132,6 +132,14 @@ def test_search_finds_every_pair_within_the_distance(spark):
         assert {(r.a, r.b) for r in simhash.near_pairs(frame, 4, parts).collect()} == want
 
 
+def test_the_search_for_near_fingerprints_broadcasts_no_probes(spark):
+    path = scratch_path(spark, "few-fingerprints")
+    spark.range(2000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(path)
+    pairs = simhash.near_pairs(spark.read.parquet(path), distance=4, parts=2)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(200)] + [(300, 300), (400, 401), (401, 400)]
     found = connected_components(prepare(spark).createDataFrame(edges, "a long, b long")).collect()
