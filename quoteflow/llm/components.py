@@ -4,7 +4,8 @@ In each round every node joins the neighbour (or itself) with the smallest
 random priority of that round; edges are then redrawn between the joined
 nodes. The number of edges falls by a constant factor on average, whatever
 the shape of the graph, so long chains need few rounds too. Each round is a
-grouped minimum and two joins; no node's neighbours are ever gathered.
+grouped minimum and two joins; no node's neighbours are ever gathered. The
+joins shuffle: broadcast tables of all rounds together could fill the driver.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         priority = F.struct(F.xxhash64("b", F.lit(len(steps))), F.col("b"))
         both = edges.union(edges.select("b", "a")).union(edges.select("a", "a")).union(edges.select("b", "b"))
         step = both.groupBy(F.col("a").alias("node")).agg(F.min_by("b", priority).alias("to"))
-        step = materialise(step, "component-step")
+        step = materialise(step, "component-step").hint("merge")
         steps.append(step)
         redrawn = (
             edges.join(step.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
@@ -43,5 +44,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = steps[-1].select("node", F.col("to").alias("component"))
     for step in reversed(steps[:-1]):
         later = labels.select(F.col("node").alias("to"), "component")
-        labels = step.join(later, "to", "left").select("node", F.coalesce("component", "to").alias("component"))
+        labels = step.join(later.hint("merge"), "to", "left").select("node", F.coalesce("component", "to").alias("component"))
     return labels
