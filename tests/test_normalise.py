@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quoteflow.operators.audit import PROBE_SCHEMA, reconstruction_check, reconstruction_check_levels
 from quoteflow.operators.instant import book_at_time
 from quoteflow.operators.normalise import STAT_COLUMNS, Normalisation, normalisation_totals
-from quoteflow.sources.feed import LINE_SCHEMA, decode_events, read_feed_lines
+from quoteflow.sources.feed import LINE_SCHEMA, _read_plain, decode_events, read_feed_lines
 from quoteflow.streaming.resume import normalise_new_files
 
 from conftest import data_dir
@@ -249,3 +249,26 @@ def test_probe_levels_that_differ(spark):
     assert got == {(4, "bid", 3.25): (41, 40), (4, "bid", 3.1): (2, None), (4, "bid", 3.2): (None, 15)}
     counts = {r.probe_id: (r.matched, r.mismatched_levels, r.agrees) for r in reconstruction_check(probes, book).collect()}
     assert counts == {4: (True, 3, False), 5: (False, None, None)}
+
+
+def test_usual_lines_and_odd_ones_decode_alike(spark):
+    """Lines made up for the test: each is told apart from the usual form by one detail."""
+    update = '{"type":"depth","E":1,"U":5,"u":6,"b":[["1.5","2"]],"a":[],"timestamp_local_us":7}'
+    trade = '{"type":"trade","E":18,"t":57,"p":"2.5","q":"0.5","T":17,"m":true,"timestamp_local_us":99}'
+    lines = [
+        update, trade, update.replace('"1.5"', "1.5"), trade.replace('"2.5"', "2.5"), trade.replace('"p":', '"p":"1","p": '),
+        update.replace('"E":1', '"E":"1"'), update + " {}", trade.replace('"m":true', '"m":null'), update.replace('"1.5"', '"x"'),
+        trade.replace('"type"', '"typ\\u0065"'), update.replace('"a":[],', ""),
+    ]
+    rows = decode_events(_lines(spark, [("A_20291110_00.ndjson", i, x) for i, x in enumerate(lines)])).orderBy("line_no").collect()
+    assert [r.valid for r in rows] == [True, True, False, True, True, False, None, True, False, True, True]
+    assert [r.price for r in rows if r.kind == "trade"] == ["2.5", None, "2.5", "2.5", "2.5"]
+    assert [r.trade_price for r in rows if r.kind == "trade"] == [2.5] * 5
+    assert [r.n_bids for r in rows if r.kind == "depth"] == [1, 1, 1, 1, 1]
+
+
+def test_usual_lines_are_read_by_the_schema(spark):
+    update = '{"type":"depth","E":1,"U":5,"u":6,"b":[["1.5","2"]],"a":[],"timestamp_local_us":7}'
+    trade = '{"type":"trade","E":18,"t":57,"p":"2.5","q":"0.5","T":17,"m":true,"timestamp_local_us":99}'
+    lines = _lines(spark, [("A_20291110_00.ndjson", i, x) for i, x in enumerate([update, trade, update.replace('"1.5"', "1.5")])])
+    assert [r._is_plain for r in _read_plain(lines).orderBy("line_no").collect()] == [True, True, False]
