@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions import quotes as Q
 from quoteflow.operators.asof import book_quotes_at
-from quoteflow.operators.ordering import chunked_frames, sequence_rows
+from quoteflow.operators.ordering import HOUR_US, chunked_frames, sequence_rows
 from quoteflow.operators.selection import take_in_turn
 
 DEFAULT_FEE_BPS = 10.0
@@ -195,14 +195,24 @@ def pnl_summary(scored: DataFrame, trips: DataFrame, skips: DataFrame) -> DataFr
 
 
 def equity_curve(trips: DataFrame) -> DataFrame:
-    """Running profit, drawdown from the running peak (at least 0) and per-symbol Sharpe ratio."""
-    w = Window.partitionBy("symbol").orderBy("entry_us", "entry_update_id").rowsBetween(Window.unboundedPreceding, 0)
+    """Running profit, drawdown from the running peak (at least 0) and per-symbol Sharpe ratio.
+
+    Both run within each hour of entries first. What earlier hours add comes
+    from a table with one row per hour, so no task holds all trips of a symbol.
+    """
+    w = Window.partitionBy("symbol", "hour").orderBy("entry_us", "entry_update_id").rowsBetween(Window.unboundedPreceding, 0)
     stats = trips.groupBy("symbol").agg(
         F.avg("net").alias("m"), F.stddev_samp("net").alias("s"), F.count(F.lit(1)).alias("k")
     )
     sharpe = F.when((F.col("k") >= 2) & (F.col("s") > 0), F.col("m") / F.col("s"))
-    curve = trips.withColumn("cum_net", F.sum("net").over(w))
-    curve = curve.withColumn("peak", F.greatest(F.max("cum_net").over(w), F.lit(0.0)))
+    curve = trips.withColumn("hour", F.floor(F.col("entry_us") / HOUR_US)).withColumn("gained", F.sum("net").over(w))
+    curve = curve.withColumn("highest", F.max("gained").over(w))
+    earlier = Window.partitionBy("symbol").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = curve.groupBy("symbol", "hour").agg(F.sum("net").alias("gained"), F.max("gained").alias("highest"))
+    hours = hours.withColumn("before", F.coalesce(F.sum("gained").over(earlier), F.lit(0.0)))
+    hours = hours.select("symbol", "hour", "before", F.max(F.col("before") + F.col("highest")).over(earlier).alias("peak_before"))
+    curve = curve.join(hours, ["symbol", "hour"]).withColumn("cum_net", F.col("before") + F.col("gained"))
+    curve = curve.withColumn("peak", F.greatest("peak_before", F.col("before") + F.col("highest"), F.lit(0.0)))
     return curve.join(F.broadcast(stats), "symbol").select(
         "symbol", "entry_us", "entry_update_id", "net", "cum_net",
         (F.col("peak") - F.col("cum_net")).alias("drawdown"),

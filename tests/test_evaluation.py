@@ -92,3 +92,20 @@ def test_taker_fills_statuses(spark):
     assert sell.vwap == pytest.approx((10 * 1 + 9 * 2) / 3)
     assert sell.impact_bps == pytest.approx((1 - sell.vwap / 10) * 10000)
     assert cost[1].vwap == 11.0 and cost[1].spread_cost == pytest.approx((11 - 10.5) * 2)
+
+
+def test_equity_curve_of_one_symbol_is_spread_over_tasks(spark):
+    """Trips made up for the test, over 40 hours of one symbol."""
+    rng = random.Random(5)
+    trips = [("A", i * 240_000_000, i, rng.choice([-2.0, -1.0, 0.5, 1.5])) for i in range(600)]
+    curve = E.equity_curve(spark.createDataFrame(trips, "symbol string, entry_us bigint, entry_update_id bigint, net double"))
+    got = {r.entry_update_id: (r.cum_net, r.drawdown) for r in curve.collect()}
+    total, peak, want = 0.0, 0.0, {}
+    for _, _, i, net in trips:
+        total += net
+        peak = max(peak, total)
+        want[i] = (total, peak - total)
+    assert got == want
+    plan = curve._jdf.queryExecution().optimizedPlan().toString()
+    over_trips = [line.split("], [")[1] for line in plan.splitlines() if "], [entry_us#" in line]
+    assert over_trips and all("hour#" in keys for keys in over_trips)
