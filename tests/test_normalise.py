@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quoteflow.operators.audit import PROBE_SCHEMA, reconstruction_check, reconstruction_check_levels
 from quoteflow.operators.instant import book_at_time
 from quoteflow.operators.normalise import STAT_COLUMNS, Normalisation, normalisation_totals
-from quoteflow.sources.feed import LINE_SCHEMA, _read_plain, decode_events, read_feed_lines
+from quoteflow.sources.feed import LINE_SCHEMA, _read_plain, decode_any, decode_events, read_feed_lines
 from quoteflow.streaming.resume import normalise_new_files
 
 from conftest import data_dir
@@ -272,3 +272,14 @@ def test_usual_lines_are_read_by_the_schema(spark):
     trade = '{"type":"trade","E":18,"t":57,"p":"2.5","q":"0.5","T":17,"m":true,"timestamp_local_us":99}'
     lines = _lines(spark, [("A_20291110_00.ndjson", i, x) for i, x in enumerate([update, trade, update.replace('"1.5"', "1.5")])])
     assert [r._is_plain for r in _read_plain(lines).orderBy("line_no").collect()] == [True, True, False]
+
+
+def test_the_schema_tells_what_a_variant_tells(spark):
+    """Lines made up for the test, each decoded both ways."""
+    update = '{"type":"depth","e":"depthUpdate","E":1,"s":"A","U":5,"u":6,"b":[["1.50","2"],["-3","0.1"]],"a":[],"timestamp_local_us":7}'
+    trade = '{"type":"trade","e":"trade","E":18,"s":"A","t":57,"p":"2.50","q":"0.5","T":17,"m":true,"M":true,"timestamp_local_us":99}'
+    plain = [update, trade, update.replace("[]", '[["9","1.25"]]'), trade.replace("true", "false"), trade.replace('"T":17', f'"T":{10**14}')]
+    odd = [trade.replace('"T":17', f'"T":{10**17}'), update.replace('"E":1', '"E":01'), update.replace('"2"', '"2e1"'), trade.replace('"A"', '"Ä"')]
+    lines = _lines(spark, [("A_20291110_00.ndjson", i, x) for i, x in enumerate(plain + odd)])
+    assert decode_events(lines).orderBy("line_no").collect() == decode_any(lines).orderBy("line_no").collect()
+    assert [r._is_plain for r in _read_plain(lines).orderBy("line_no").collect()] == [True] * len(plain) + [False] * len(odd)
