@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quoteflow.operators.book import BOOK_COLUMNS, BOOK_DEPTH, book_rows, final_books, fold_book
 from quoteflow.operators.normalise import STAT_COLUMNS, Normalisation
 from quoteflow.operators.trades import TRADE_COLUMNS
-from quoteflow.sources.feed import LEVELS, decode_events, file_name_parts
+from quoteflow.sources.feed import LEVELS, decode_events
 from quoteflow.sources.warehouse import write_partitioned
 
 STATE_SCHEMA = (
@@ -154,10 +154,9 @@ def renormalise_dates(lines: DataFrame, dates: list, out_dir: str, depth: int =
     """
     run = Normalisation(lines, depth=depth)
     chosen = F.col("date").isin(list(dates))
-    file_date = file_name_parts(F.col("file_name"))["date"]
-    live = run.live.withColumn("date", file_date)
+    live = run.live
     keep = live.where(chosen).select("symbol", "epoch").distinct()
-    part = live.join(F.broadcast(keep) if keep.count() <= 100_000 else keep, ["symbol", "epoch"], "left_semi").drop("date")
+    part = live.join(F.broadcast(keep) if keep.count() <= 100_000 else keep, ["symbol", "epoch"], "left_semi")
     rows = book_rows(fold_book(part, depth)).where(chosen).select(*BOOK_COLUMNS)
     write_partitioned(rows, f"{out_dir}/lob_snapshots")
     write_partitioned(run.trades.where(chosen).select(*TRADE_COLUMNS), f"{out_dir}/trades")

@@ -283,3 +283,9 @@ def test_the_schema_tells_what_a_variant_tells(spark):
     lines = _lines(spark, [("A_20291110_00.ndjson", i, x) for i, x in enumerate(plain + odd)])
     assert decode_events(lines).orderBy("line_no").collect() == decode_any(lines).orderBy("line_no").collect()
     assert [r._is_plain for r in _read_plain(lines).orderBy("line_no").collect()] == [True] * len(plain) + [False] * len(odd)
+
+
+def test_dates_are_read_once_a_file(spark):
+    run = Normalisation(read_feed_lines(spark, f"{data_dir('sf0.001')}/feed_lines.parquet"))
+    for table in (run.book, run.trades):
+        assert "date_format" not in table._jdf.queryExecution().optimizedPlan().toString()
