@@ -206,7 +206,7 @@ def _merge_slots(code: PhraseCode, least: int):
             data, limbs, first = np.frombuffer(remainders.as_buffer(), np.uint8), [], 0
             for kept in code.kept:
                 wide = np.zeros((len(counts), 8), np.uint8)
-                wide[:, :kept] = data[first : first + kept * len(counts)].reshape(-1, kept)
+                wide[:, :kept] = data[first : first + kept * len(counts)].reshape(len(counts), kept)
                 limbs.append(wide.view(np.uint64).ravel())
                 first += kept * len(counts)
             limbs[0] = (limbs[0] & np.uint64((1 << (code.bits - code.quotient_bits)) - 1)) | upper
@@ -243,11 +243,12 @@ def _vocabulary(words: DataFrame, least: int) -> DataFrame:
 def frequent_phrases(words: DataFrame, vocabulary: DataFrame, total: int, longest: int, least: int) -> DataFrame:
     """Columns ``words`` (vocabulary ids) and ``f`` of all phrases of 2 to ``longest`` words found ``least`` times."""
     spark = words.sparkSession
+    # Each word of a block stays one row here, whether the vocabulary has it or not.
     known = (
         words.select("block", "lang", F.posexplode("words").alias("at", "word"))
-        .join(vocabulary.select("lang", "word", "id"), ["lang", "word"])
+        .join(vocabulary.select("lang", "word", "id"), ["lang", "word"], "left")
         .groupBy("block")
-        .agg(F.collect_list(F.struct("at", "id")).alias("known"))
+        .agg(F.collect_list(F.when(F.col("id").isNotNull(), F.struct("at", "id"))).alias("known"))
     )
     numbered = (
         words.select("block", "codes")

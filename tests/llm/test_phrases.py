@@ -92,3 +92,15 @@ def test_packed_phrases_can_be_undone(n, width):
     at = np.arange(len(ids) - n)
     limbs = code.pack(ids, at)
     assert (code.unpack(limbs) == np.stack([ids[at + k] for k in range(n)], axis=1)).all()
+
+
+def test_a_blocks_words_stay_in_proportion_to_the_text(spark, monkeypatch):
+    """Looking words up gives a row for each, not more as the vocabulary grows."""
+    written = {}
+    store = phrases.materialise
+    monkeypatch.setattr(phrases, "materialise", lambda df, name: written.update({name: df}) or store(df, name))
+    # Made-up text; only two of its words are frequent.
+    docs = spark.createDataFrame([("red fox", "en")] * 3 + [("lone owl", "en")], "text string, lang string")
+    found = phrases.set_phrases(docs, least=3).collect()
+    assert [(r.phrase, r.a, r.n) for r in found] == [("red fox", 3, 8)]
+    assert "LeftOuter" in written["numbered-words"]._jdf.queryExecution().optimizedPlan().toString()
